@@ -8,7 +8,8 @@ from pyspark.sql import SparkSession
 
 
 def build_session(app_name: str = "avisos", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  checkpoint_dir: str | None = None) -> SparkSession:
     """A session with the settings every job here relies on.
 
     UTC session time zone (all stored times are UTC), adaptive execution with
@@ -25,6 +26,8 @@ def build_session(app_name: str = "avisos", master: str | None = None,
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
@@ -37,9 +40,8 @@ def shared_dir(spark: SparkSession) -> str:
     checkpoints) below it, so that lost executors never lose a result. There
     is no fallback to a machine-local folder: the setting must be present.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    value = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder that every "
@@ -50,3 +52,12 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark)}/avisos/{job}/{uuid.uuid4().hex}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point ``DataFrame.checkpoint`` at the shared folder and return it."""
+    path = shared_dir(spark)
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{path}/checkpoints")
+    return path
