@@ -28,23 +28,36 @@ def holdout_hash(dataset: Column, id_col: Column) -> Column:
     return F.sha2(F.concat(dataset, F.lit(":"), id_col.cast("string")), 256)
 
 
-def rank_by_hash(rows: DataFrame, group_cols: list[str], k_col: str,
-                 prefix_chars: int = PREFIX_CHARS) -> DataFrame:
-    """Adds ``h`` and ``in_holdout``: whether the row is among the ``k_col``
-    smallest (h, id) of its group. ``rows`` needs ``dataset`` and ``id``."""
-    rows = rows.withColumn("h", holdout_hash(F.col("dataset"), F.col("id")))
-    rows = rows.withColumn("_bucket", F.substring("h", 1, prefix_chars))
+def rank_smallest(rows: DataFrame, group_cols: list[str], k_col: str, hash_col: str,
+                  tie_cols: list[str], flag: str = "in_holdout",
+                  prefix_chars: int = PREFIX_CHARS) -> DataFrame:
+    """Adds ``flag``: whether the row is among the ``k_col`` smallest
+    (``hash_col``, *``tie_cols``) of its group.
+
+    Rows are bucketed by a prefix of the (uniform) hex hash; bucket sizes give
+    each bucket's offset and rows are ranked only inside their bucket, so no
+    task ever holds a whole group.
+    """
+    rows = rows.withColumn("_bucket", F.substring(hash_col, 1, prefix_chars))
     keys = group_cols + ["_bucket"]
     sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"))
     before = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0)))
     ranked = rows.join(offsets.select(*keys, "_offset"), keys)
-    in_bucket = Window.partitionBy(*keys).orderBy("h", "id")
+    in_bucket = Window.partitionBy(*keys).orderBy(hash_col, *tie_cols)
     ranked = ranked.withColumn("_rank", F.col("_offset") + F.row_number().over(in_bucket))
-    return (ranked.withColumn("in_holdout", F.col("_rank") <= F.col(k_col))
+    return (ranked.withColumn(flag, F.col("_rank") <= F.col(k_col))
             .drop("_bucket", "_offset", "_rank"))
 
 
+def rank_by_hash(rows: DataFrame, group_cols: list[str], k_col: str,
+                 prefix_chars: int = PREFIX_CHARS) -> DataFrame:
+    """Adds ``h`` and ``in_holdout``: whether the row is among the ``k_col``
+    smallest (h, id) of its group. ``rows`` needs ``dataset`` and ``id``."""
+    rows = rows.withColumn("h", holdout_hash(F.col("dataset"), F.col("id")))
+    return rank_smallest(rows, group_cols, k_col, "h", ["id"], prefix_chars=prefix_chars)
+
+
 def holdout_plan(counts: DataFrame, carries: DataFrame, ratio: float = HOLDOUT_RATIO) -> DataFrame:
     """Holdout size per (dataset, batch_id) with the carry passed on in batch order.
 
