@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from avisos.functions.text import normalize_text
+from avisos.session import ensure_checkpoint_dir
 
 MIN_DF = 2
 CHAR_MIN, CHAR_MAX = 3, 5
@@ -35,6 +36,11 @@ def number_rows(df: DataFrame, order_cols: list[str], name: str) -> DataFrame:
     spark = df.sparkSession
     parts = max(1, spark.sparkContext.defaultParallelism)
     ranged = df.repartitionByRange(parts, *order_cols).withColumn("_part", F.spark_partition_id())
+    # Range bounds come from a sample, so two evaluations of ``ranged`` may
+    # place a row in different partitions. The sizes and the numbering below
+    # must see the same placement: materialise it once in the shared folder.
+    ensure_checkpoint_dir(spark)
+    ranged = ranged.checkpoint(eager=True)
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))

@@ -82,9 +82,8 @@ def linear_probability(texts: DataFrame, fitted: FittedFeatures, coefficients: D
 
 
 def _to_vector(size, indices, values):
-    import pandas as pd
     from pyspark.ml.linalg import SparseVector
-    return pd.Series([SparseVector(int(s), list(i), list(v)) for s, i, v in zip(size, indices, values)])
+    return SparseVector(int(size), list(indices), list(values))
 
 
 def vectors(weights: DataFrame, fitted: FittedFeatures) -> tuple[DataFrame, int]:
@@ -107,7 +106,9 @@ def fit_logistic(examples: DataFrame, materialize=None, c: float = C):
     fitted, docs, _ = fit_features(examples, materialize)
     weights = text_features(docs, fitted, ("doc",))
     rows, _ = vectors(weights, fitted)
-    to_vector = F.pandas_udf(_to_vector, VectorUDT())
+    # Vectors are built once, before the data is cached for the solver; a
+    # pandas UDF cannot return the vector type, so this one is row-wise.
+    to_vector = F.udf(_to_vector, VectorUDT())
     weighted = class_weights(docs.select("doc", "id", "label"))
     data = keep(rows.join(weighted, "doc").select(
         "doc", "id", F.col("label").cast("double").alias("label"), "weight",
