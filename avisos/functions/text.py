@@ -15,6 +15,7 @@ import unicodedata
 
 import pandas as pd
 from pyspark.sql import Column, functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 try:
@@ -58,7 +59,7 @@ def normalize_text_value(text: str | None) -> str:
     return _WS_RUN.sub(" ", kept.lower()).strip()
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def _normalize_text_udf(texts: pd.Series) -> pd.Series:
     return pd.Series([normalize_text_value(t) for t in texts], dtype=object)
 

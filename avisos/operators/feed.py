@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from avisos.functions.records import DATASETS, empty_if_null
 
+# Value and type of a state field that was never written.
 STATE_DEFAULTS = {
-    "highest_synced_id": F.lit(0).cast("bigint"),
-    "terminal_page_last_id": F.lit(0).cast("bigint"),
-    "last_page_synced": F.lit(0).cast("int"),
-    "holdout_remainder": F.lit(0.0).cast("double"),
+    "highest_synced_id": (0, "bigint"),
+    "terminal_page_last_id": (0, "bigint"),
+    "last_page_synced": (0, "int"),
+    "holdout_remainder": (0.0, "double"),
 }
 
 
@@ -41,7 +42,8 @@ def sync_state_latest(state: DataFrame) -> DataFrame:
     joined = dataset_frame(spark).join(newest, "dataset", "left")
     out = [F.col("dataset")]
     for c in cols[:-1]:
-        out.append(F.coalesce(F.col(f"s.{c}"), STATE_DEFAULTS[c]).alias(c))
+        value, kind = STATE_DEFAULTS[c]
+        out.append(F.coalesce(F.col(f"s.{c}"), F.lit(value).cast(kind)).alias(c))
     out += [F.col("s.updated_at").alias("updated_at"), F.col("last_batch_id"), F.col("dataset_order")]
     return joined.select(*out)
 
