@@ -60,17 +60,20 @@ def word_tokens(norm: Column) -> Column:
     return F.regexp_extract_all(norm, F.lit(WORD_CHARS + "{2,}"), 0)
 
 
-def word_terms(norm: Column) -> Column:
-    """Tokens followed by adjacent token pairs joined by one space."""
-    tokens = word_tokens(norm)
-    pairs = F.transform(F.sequence(F.lit(1), F.size(tokens) - 1),
-                        lambda i: F.concat(F.element_at(tokens, i), F.lit(" "), F.element_at(tokens, i + 1)))
-    return F.when(F.size(tokens) >= 2, F.concat(tokens, pairs)).otherwise(tokens)
+def word_terms(tokens: Column) -> Column:
+    """Tokens followed by adjacent token pairs joined by one space.
+
+    ``tokens`` should be a column reference (see :func:`word_ngrams`): it is
+    read twice, and an inlined extraction would run once per element."""
+    following = F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0)))
+    pairs = F.zip_with(tokens, following, lambda a, b: F.concat(a, F.lit(" "), b))
+    return F.concat(tokens, F.filter(pairs, lambda x: x.isNotNull()))
 
 
 def word_ngrams(docs: DataFrame, keys: tuple[str, ...] = ("doc",)) -> DataFrame:
     """(keys, term, tf) of word 1-2-grams of ``norm``."""
-    return (docs.select(*keys, F.explode(word_terms(F.col("norm"))).alias("term"))
+    tokens = docs.select(*keys, word_tokens(F.col("norm")).alias("_tokens"))
+    return (tokens.select(*keys, F.explode(word_terms(F.col("_tokens"))).alias("term"))
             .groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("tf")))
 
 
