@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from avisos.functions import extraction as X
+from avisos.plans import sql_rules as R
 from avisos.functions.records import parse_id, route_dataset, serialize_flag
 from avisos.functions.text import compact_ws, normalize_text, padded
 from avisos.sources.stored import load_stored as split_stored
@@ -119,3 +120,45 @@ def financial_transactions(spark: SparkSession, root: str) -> DataFrame:
     feed = feed.withColumn("id", parse_id("id")).where(F.col("id").isNotNull())
     fields = X.transaction_fields(F.col("t"))
     return with_padded_text(feed).select("id", *[c.alias(n) for n, c in fields.items()])
+
+
+# --- reference queries in SQL ------------------------------------------------
+
+ID_STATUS_SQL = f"""
+SELECT dataset, split, id AS raw_id,
+       CASE WHEN id IS NULL OR {R.strip('id')} = '' THEN 'blank'
+            WHEN {R.valid_id('id')} IS NOT NULL THEN 'valid' ELSE 'invalid' END AS status,
+       {R.valid_id('id')} AS parsed_id
+FROM stored_notifications
+"""
+
+FLAG_TEXT_SQL = """
+SELECT id, CASE WHEN is_financial_transaction IS NULL THEN ''
+                WHEN is_financial_transaction THEN 'true' ELSE 'false' END AS flag
+FROM feed_records
+"""
+
+ROUTED_RECORDS_SQL = """
+WITH r AS (
+  SELECT id, feed, CASE WHEN is_financial_transaction IS NULL THEN 'not_classified'
+                        WHEN is_financial_transaction THEN 'financial' ELSE 'not_financial' END AS routed
+  FROM feed_records)
+SELECT id, feed, routed, routed = feed AS agrees FROM r
+"""
+
+NORMALIZED_RECORDS_SQL = f"""
+SELECT {R.valid_id('id')} AS id, coalesce(app_name, '') AS app_name, coalesce(text, '') AS text,
+       is_financial_transaction
+FROM feed_records WHERE {R.valid_id('id')} IS NOT NULL
+"""
+
+STORED_SETS_SQL = f"""
+SELECT dataset, split, {R.valid_id('id')} AS id, coalesce(app_name, '') AS app_name,
+       coalesce(text, '') AS text, coalesce(is_financial_transaction, '') AS is_financial_transaction
+FROM stored_notifications WHERE {R.valid_id('id')} IS NOT NULL
+"""
+
+COMPACT_TEXT_SQL = f"""
+SELECT id, regexp_replace(regexp_replace(coalesce(text, ''), '{R.WS}+', ' ', 'g'), '^ | $', '', 'g') AS compact
+FROM feed_records
+"""

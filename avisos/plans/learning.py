@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from avisos.operators import examples as ex
 from avisos.operators import features as feat
 from avisos.operators import model as mdl
+from avisos.plans import sql_rules as R
 from avisos.session import ensure_checkpoint_dir, new_run_dir
 from avisos.sources.tables import read_table
 
@@ -125,3 +126,60 @@ def train_model(spark: SparkSession, root: str) -> DataFrame:
     from the model fitted on all of them (see :mod:`avisos.plans.training`)."""
     from avisos.plans.training import train_and_record
     return train_and_record(spark, root).scored
+
+
+# --- reference queries in SQL ------------------------------------------------
+
+def _examples_sql(split: str) -> str:
+    text = R.strip("coalesce(text, '')")
+    return f"""
+SELECT {R.valid_id('id')} AS id, {text} AS text, coalesce(app_name, '') AS app_name,
+       CAST(CASE WHEN dataset = 'financial' THEN 1 ELSE 0 END AS INTEGER) AS label
+FROM stored_notifications
+WHERE dataset IN ('financial', 'not_financial') AND split = '{split}'
+  AND {R.valid_id('id')} IS NOT NULL AND {text} <> ''
+"""
+
+
+_TRAINING = f"""
+examples AS ({_examples_sql('raw')}),
+holdout AS (SELECT DISTINCT {R.valid_id('id')} AS id FROM stored_notifications
+            WHERE dataset IN ('financial', 'not_financial') AND split = 'test'),
+training AS (SELECT e.* FROM examples e WHERE NOT EXISTS (SELECT 1 FROM holdout h WHERE h.id = e.id))
+"""
+
+LABELED_EXAMPLES_SQL = _examples_sql("raw")
+
+TRAINING_EXAMPLES_SQL = f"WITH {_TRAINING} SELECT * FROM training"
+
+STORED_ID_SETS_SQL = f"""
+WITH v AS (SELECT dataset, split, {R.valid_id('id')} AS id FROM stored_notifications)
+SELECT dataset, id, bool_or(split = 'test') AS in_test FROM v WHERE id IS NOT NULL GROUP BY dataset, id
+UNION ALL
+SELECT DISTINCT 'holdout_any' AS dataset, id, true AS in_test FROM v
+WHERE id IS NOT NULL AND split = 'test' AND dataset IN ('financial', 'not_financial')
+"""
+
+CLASS_COUNTS_SQL = f"WITH {_TRAINING} SELECT label, count(*) AS n FROM training GROUP BY label"
+
+CLASS_GUARD_SQL = f"""
+WITH {_TRAINING},
+c AS (SELECT count(*) AS rows, count_if(label = 1) AS positives, count_if(label = 0) AS negatives FROM training)
+SELECT rows, positives, negatives,
+       CASE WHEN rows = 0 THEN 'empty' WHEN positives = 0 OR negatives = 0 THEN 'one_class' ELSE 'ok' END AS status
+FROM c
+"""
+
+DATASET_COUNTS_SQL = f"""
+WITH {_TRAINING}, tests AS ({_examples_sql('test')})
+SELECT 'train' AS set, count(*) AS rows, count_if(label = 1) AS positives, count_if(label = 0) AS negatives
+FROM training
+UNION ALL
+SELECT 'test', count(*), count_if(label = 1), count_if(label = 0) FROM tests
+"""
+
+CLASS_WEIGHTS_SQL = f"""
+WITH {_TRAINING},
+sizes AS (SELECT label, count(*) AS n_c, sum(count(*)) OVER () AS n FROM training GROUP BY label)
+SELECT t.id, t.label, CAST(s.n AS DOUBLE) / (2.0 * s.n_c) AS weight FROM training t JOIN sizes s USING (label)
+"""

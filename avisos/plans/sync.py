@@ -23,6 +23,7 @@ from avisos.functions.records import DATASETS
 from avisos.operators import feed as feed_ops
 from avisos.operators.holdout import rank_by_hash
 from avisos.operators.sync import STATE_COLUMNS, STORED_COLUMNS, final_state, sync_batches
+from avisos.plans import sql_rules as R
 from avisos.session import ensure_checkpoint_dir, new_run_dir
 from avisos.sources.stored import stored_ids, valid_feed_rows
 from avisos.sources.tables import read_table
@@ -239,3 +240,44 @@ def holdout_split(spark: SparkSession, root: str) -> DataFrame:
 __all__ = ["run_sync", "sync_feeds", "sync_state_next", "sync_summary", "sync_rerun", "sink_append",
            "sync_state_latest", "incremental_filter", "dedup_last", "anti_persisted", "high_water",
            "page_audit", "holdout_plan", "holdout_split", "DATASETS"]
+
+
+# --- reference queries in SQL ------------------------------------------------
+
+SYNC_STATE_LATEST_SQL = R.SYNC_STATE_LATEST
+
+_MARKED_ROWS = f"""
+latest AS ({R.SYNC_STATE_LATEST}),
+v AS (SELECT feed AS dataset, batch_id, page, pos, {R.valid_id('id')} AS id FROM feed_records),
+kept AS (SELECT v.* FROM v JOIN latest l ON l.dataset = v.dataset
+         WHERE v.id IS NOT NULL AND (l.highest_synced_id <= 0 OR v.id > l.highest_synced_id))
+"""
+
+ROWS_ABOVE_MARK_SQL = f"WITH {_MARKED_ROWS} SELECT dataset, batch_id, page, pos, id FROM kept"
+
+NEW_MARKS_SQL = f"""
+WITH {_MARKED_ROWS}
+SELECT l.dataset, l.highest_synced_id AS mark,
+       greatest(l.highest_synced_id, coalesce(max(k.id), l.highest_synced_id)) AS new_mark,
+       count(k.id) AS kept
+FROM latest l LEFT JOIN kept k ON k.dataset = l.dataset
+GROUP BY l.dataset, l.highest_synced_id
+"""
+
+UNSTORED_IDS_SQL = f"""
+WITH f AS (SELECT DISTINCT feed AS dataset, {R.valid_id('id')} AS id FROM feed_records),
+s AS (SELECT DISTINCT dataset, {R.valid_id('id')} AS id FROM stored_notifications)
+SELECT f.dataset, f.id FROM f
+WHERE f.id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM s WHERE s.dataset = f.dataset AND s.id = f.id)
+"""
+
+HASH_HOLDOUT_SQL = f"""
+WITH ids AS (SELECT DISTINCT feed AS dataset, batch_id, {R.valid_id('id')} AS id FROM feed_records),
+h AS (SELECT *, sha256(dataset || ':' || CAST(id AS VARCHAR)) AS h FROM ids WHERE id IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY dataset, batch_id ORDER BY h, id) AS rn,
+             count(*) OVER (PARTITION BY dataset, batch_id) AS n FROM h)
+SELECT dataset, batch_id, id, h,
+       CASE WHEN dataset IN ('financial', 'not_financial') AND rn <= floor(CAST(0.2 AS DOUBLE) * n)
+            THEN 'test' ELSE 'raw' END AS split
+FROM r
+"""
