@@ -50,12 +50,17 @@ def predict(rows: DataFrame, fitted, coefficients: DataFrame, lower: float = DEF
     check_bounds(lower, upper)
     keys = ("text", "app_name")
     rows = rows.withColumn("app_name", F.coalesce("app_name", F.lit(""))).withColumn("text", F.coalesce("text", F.lit("")))
+    # Distinct texts get a compact key once, on a materialised table (so the
+    # key is stable), and the n-gram tables carry that key instead of texts
+    # of up to thousands of characters.
+    ensure_checkpoint_dir(rows.sparkSession)
     texts = (rows.where(~is_blank(F.col("text"))).select(*keys).distinct()
-             .withColumn("norm", normalize_text("text")))
-    scored = mdl.linear_probability(texts, fitted, coefficients, keys)
+             .withColumn("norm", normalize_text("text"))).checkpoint(eager=True)
+    texts = texts.withColumn("tkey", F.monotonically_increasing_id())
+    scored = mdl.linear_probability(texts.select("tkey", "app_name", "norm"), fitted, coefficients, ("tkey",))
     p = F.col("probability")
     label = resolve_label(p, lower, upper)
-    per_text = texts.join(scored, list(keys)).select(
+    per_text = texts.join(scored, "tkey").select(
         *keys, label.alias("label"), confidence(p).alias("confidence"),
         F.when(label == FINANCIAL, transaction_struct(padded(F.col("norm")))).alias("transaction"))
     joined = rows.join(per_text, list(keys), "left")

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 def build_session(app_name: str = "avisos", master: str | None = None,
                   shuffle_partitions: int | None = None,
-                  checkpoint_dir: str | None = None) -> SparkSession:
+                  checkpoint_dir: str | None = None, driver_memory: str | None = None) -> SparkSession:
     """A session with the settings every job here relies on.
 
     UTC session time zone (all stored times are UTC), adaptive execution with
@@ -29,6 +29,10 @@ def build_session(app_name: str = "avisos", master: str | None = None,
                .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
+    if driver_memory:
+        # Only effective when this call starts the JVM (local mode runs the
+        # executors inside the driver JVM).
+        builder = builder.config("spark.driver.memory", driver_memory)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
