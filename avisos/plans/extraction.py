@@ -15,6 +15,7 @@ from avisos.functions.records import parse_id, route_dataset, serialize_flag
 from avisos.functions.text import compact_ws, normalize_text, padded
 from avisos.sources.stored import load_stored as split_stored
 from avisos.sources.stored import normalize_records, validate_stored_ids
+from avisos.session import new_run_dir
 from avisos.sources.tables import read_table
 
 
@@ -101,7 +102,10 @@ def serialized_flags(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalized_records(spark: SparkSession, root: str) -> DataFrame:
-    records, _ = normalize_records(read_table(spark, root, "feed_records"))
+    """Landed rows in the notification schema; rows without a valid id are
+    written to a rejects table with the reason."""
+    records, rejects = normalize_records(read_table(spark, root, "feed_records"))
+    rejects.write.mode("append").parquet(f"{new_run_dir(spark, 'record_normalize')}/rejects")
     return records.select("id", "app_name", "text", "is_financial_transaction")
 
 
@@ -110,7 +114,10 @@ def validated_stored_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stored_sets(spark: SparkSession, root: str) -> DataFrame:
-    rows, _ = split_stored(read_table(spark, root, "stored_notifications"))
+    """Stored rows with a valid id; blank or invalid ids are written to a
+    rejects table with their dataset, split and status."""
+    rows, rejects = split_stored(read_table(spark, root, "stored_notifications"))
+    rejects.write.mode("append").parquet(f"{new_run_dir(spark, 'load_stored')}/rejects")
     return rows
 
 
