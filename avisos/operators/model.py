@@ -34,6 +34,7 @@ except (ImportError, AttributeError, ValueError):
 C = 1.0
 MAX_ITER = 2000
 TOLERANCE = 1e-12
+ROWS_PER_PARTITION = 20_000
 
 
 @dataclass
@@ -110,10 +111,15 @@ def fit_logistic(examples: DataFrame, materialize=None, c: float = C):
     # pandas UDF cannot return the vector type, so this one is row-wise.
     to_vector = F.udf(_to_vector, VectorUDT())
     weighted = class_weights(docs.select("doc", "id", "label"))
+    n = fitted.n_docs
+    # Every solver iteration is one job over these partitions: size them by
+    # rows (never more than the cluster's cores) so that small fits are not
+    # dominated by task overhead and large ones still use every core.
+    parallelism = examples.sparkSession.sparkContext.defaultParallelism
+    partitions = max(1, min(parallelism, -(-n // ROWS_PER_PARTITION)))
     data = keep(rows.join(weighted, "doc").select(
         "doc", "id", F.col("label").cast("double").alias("label"), "weight",
-        to_vector("size", "indices", "values").alias("features")))
-    n = fitted.n_docs
+        to_vector("size", "indices", "values").alias("features")).repartition(partitions))
     lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
                             regParam=1.0 / (c * n), elasticNetParam=0.0, standardization=False,
                             fitIntercept=True, maxIter=MAX_ITER, tol=TOLERANCE, family="binomial")
