@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "avisos", master: str | None = None,
@@ -42,11 +44,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs write their tables (stored sets, sync state, models, stream
-    checkpoints) below it, so that lost executors never lose a result. There
-    is no fallback to a machine-local folder: the setting must be present.
+    checkpoints) below it, so that lost executors never lose a result. On a
+    cluster the setting must be present. A session whose driver and executors
+    are one process on this machine gets a new temporary folder instead.
     """
     sc = spark.sparkContext
     value = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not value and re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="avisos-"))
+        value = sc.getCheckpointDir()
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder that every "
@@ -66,3 +72,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(f"{path}/checkpoints")
     return path
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written as Parquet to a fresh folder below the shared one and read
+    back: computed once, safe from lost executors, and of a size Spark knows."""
+    path = f"{new_run_dir(df.sparkSession, job)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
