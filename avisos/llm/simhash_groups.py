@@ -215,3 +215,12 @@ def group_documents(docs: DataFrame, length: int = 3, distance: int = 2) -> Data
     names = named.groupBy("root").agg(F.min("least").alias("component_id"))
     return (coded.join(named.join(names, "root").select("code", "component_id"), "code")
             .select("doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id"))
+
+
+def keep_one(docs: DataFrame, length: int = 3, distance: int = 2) -> DataFrame:
+    """``docs`` with only the document of the smallest doc_id of each group, and its
+    columns as they are. Of rows with the same doc_id one stays. Rows without a
+    doc_id can't be told apart and all stay."""
+    groups = group_documents(docs, length, distance)
+    chosen = groups.where("doc_id = component_id").select("doc_id").distinct()
+    return docs.join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns).union(docs.where("doc_id is null"))
