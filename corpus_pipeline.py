@@ -7,7 +7,7 @@ tables documents, labels and benchmark as <name>.parquet.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from avisos.llm import benchmark_leaks, line_dedup, quality_rules, simhash_groups, source_mix
 from avisos.session import stored
@@ -20,8 +20,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without lines that repeat an earlier one."""
-    return line_dedup.dedup_lines(docs)
+    """Documents without lines that repeat an earlier one, and their new lengths."""
+    return line_dedup.dedup_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
