@@ -49,7 +49,7 @@ GRANTS = {
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
            "conditions are met:",
 }
-CUE = r"(?i)\b(?:licen[sc]|permission (?:is|to)\b|redistribution and use\b)"  # every template has one
+CUE = r"(?i)\b(?:licen[sc]|permission\s+(?:is|to)\b|redistribution\s+and\s+use\b)"  # every template has one
 MAX_DIFFERENCE = 0.1  # differing words, as a share of the template's
 LEAD_CHARS = 80  # a name may stand so far into its sentence
 
@@ -73,14 +73,14 @@ def wording(text: str) -> list[str]:
     return re.findall(WORD, text.lower())
 
 
-def differences(template: list[str], block: list[str]) -> tuple[int, int]:
+def differences(template: list[str], block: list[str]) -> tuple[int, int, int]:
     """Words to change, drop or insert so that ``block`` holds the template, and
-    the number of words of the block up to where it ends."""
+    the first word of it in the block and the one after it."""
     same = [x for x in SequenceMatcher(None, template, block, autojunk=False).get_matching_blocks() if x.size]
     if not same:
-        return len(template), 0
+        return len(template), 0, 0
     end = same[-1].b + same[-1].size
-    return max(len(template), end - same[0].b) - sum(x.size for x in same), end
+    return max(len(template), end - same[0].b) - sum(x.size for x in same), same[0].b, end
 
 
 def scan_text(text: str) -> Iterator[tuple[str, int, float, int]]:
@@ -100,11 +100,13 @@ def scan_text(text: str) -> Iterator[tuple[str, int, float, int]]:
             alone = len(plain.compress(part.encode()))
             saved.append((alone - len(compressor.compress(part.encode())), alone, name, words, part))
         for gain, alone, name, words, part in sorted(saved, key=lambda x: (-x[0], x[2])):
-            wrong, end = differences(words, wording(part))
+            wrong, first, end = differences(words, wording(part))
             if gain > 0 and wrong <= MAX_DIFFERENCE * len(words):
-                yield name, start, gain / alone, wrong
-                done = start + [x.end() for x in re.finditer(WORD, part)][end - 1]
-                break
+                spans = [x.span() for x in re.finditer(WORD, part)]
+                if start + spans[first][0] <= cue.start():  # else it is a later notice
+                    yield name, start, gain / alone, wrong
+                    done = start + spans[end - 1][1]
+                    break
 
 
 def scan(docs: DataFrame) -> DataFrame:
