@@ -19,13 +19,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from tokenizers import Tokenizer
 
+PIECES_AT_ONCE = 50
 KNOWN_PIECES = 1_000_000  # counts a task keeps; it starts anew beyond them
 
 
 def count_pieces(tokenizer: Tokenizer, pieces: list[bytes]) -> list[int]:
-    """Tokens of each piece, without begin, end or other added tokens."""
+    """Tokens of each piece, without begin, end or other added tokens. Pieces are
+    encoded some at a time, and a token belongs to the piece it begins in."""
+    counts: list[int] = []
     texts = [x.decode("utf-8", "replace") for x in pieces]
-    return [len(x.ids) for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    groups = [texts[k:k + PIECES_AT_ONCE] for k in range(0, len(texts), PIECES_AT_ONCE)]
+    for group, encoded in zip(groups, tokenizer.encode_batch([" ".join(x) for x in groups], add_special_tokens=False)):
+        ends = np.cumsum([len(x) + 1 for x in group])
+        begins = np.fromiter((begin for begin, _ in encoded.offsets), int, len(encoded))
+        counts += np.bincount(np.searchsorted(ends, begins, "right"), minlength=len(group)).tolist()
+    return counts
 
 
 def count_tokens(docs: DataFrame, tokenizer_json: str, limit: int = 2048) -> DataFrame:
