@@ -68,70 +68,83 @@ class Lines:
         return line, codes, np.searchsorted(line, np.arange(len(self.key) + 1))
 
 
-def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values.view(np.int64)))
-
-
-def _fresh(keys: np.ndarray) -> np.ndarray:
+def _fresh(keys: np.ndarray, seen: set[int]) -> np.ndarray:
+    """Whether each key comes for the first time; adds it to ``seen``."""
+    size = len(seen)
     fresh = np.zeros(len(keys), bool)
-    fresh[np.unique(keys, return_index=True)[1]] = True
+    for place, key in enumerate(keys.tolist()):
+        seen.add(key)
+        fresh[place] = len(seen) > size
+        size = len(seen)
     return fresh
 
 
-def count_shingles(texts: DataFrame) -> np.ndarray:
-    """How many shingles of all lines end in each pattern of ``COUNT_BITS`` bits."""
+def find_lines(texts: DataFrame) -> DataFrame:
+    """(key, doc_id, line) of each line. Further rows, without a line, count in ``n``
+    the shingles of all lines by their last ``COUNT_BITS`` bits, given in ``key``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["key", "doc_id", "line", "n"]
         total = np.zeros(1 << COUNT_BITS, np.int64)
         for batch in batches:
             for words in split_words(batch.column("text")):
-                total += np.bincount(Lines(words).codes & np.uint64(len(total) - 1), minlength=len(total))
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["place", "n"])
+                lines = Lines(words)
+                total += np.bincount(lines.codes & np.uint64(len(total) - 1), minlength=len(total))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(lines.key.view(np.int64)), batch.column("doc_id").take(pa.array(words.first + lines.row)),
+                     pa.array(lines.number), pa.nulls(len(lines.key), pa.int64())], names)
+        none = pa.nulls(len(total), pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), none, none, pa.array(total)], names)
 
-    found = texts.select("text").mapInArrow(run, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(1 << COUNT_BITS, np.int64)
-    counts[found["place"]] = found["n"]
-    return counts
+    return texts.mapInArrow(run, "key long, doc_id long, line long, n long")
 
 
-def find_lines(texts: DataFrame, counts: np.ndarray) -> DataFrame:
-    """Each line's key and place, its number of shingles and the first of them.
-    Of lines repeated within a batch only one has shingles."""
+def find_prefixes(texts: DataFrame, counts: np.ndarray) -> DataFrame:
+    """(shingle, key, size, at): the first shingles of each line, rare ones first, as
+    many as two similar lines must share one of. Lines repeated within a task
+    give theirs once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
             for words in split_words(batch.column("text")):
                 lines = Lines(words)
                 line, codes, bounds = lines.ordered(counts)
                 size = np.diff(bounds)
-                take = np.where(_fresh(lines.key), size - np.ceil(SIMILARITY * size - 1e-9).astype(int) + 1, 0)
-                prefix = codes[np.arange(len(codes)) - bounds[line] < take[line]]
+                take = np.where(_fresh(lines.key, seen), size - np.ceil(SIMILARITY * size - 1e-9).astype(int) + 1, 0)
+                at = np.arange(len(codes)) - bounds[line]
+                first = at < take[line]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(lines.key.view(np.int64)), batch.column("doc_id").take(pa.array(words.first + lines.row)), pa.array(lines.number),
-                     pa.array(size), _lists(prefix, np.concatenate(([0], np.cumsum(take))))], ["key", "doc_id", "line", "size", "prefix"])
+                    [pa.array(codes[first].view(np.int64)), pa.array(lines.key[line[first]].view(np.int64)),
+                     pa.array(size[line[first]], pa.int32()), pa.array(at[first], pa.int32())], ["shingle", "key", "size", "at"])
+
+    return texts.select("text").mapInArrow(run, "shingle long, key long, size int, at int")
 
-    return texts.mapInArrow(run, "key long, doc_id long, line long, size long, prefix array<long>")
+
+def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array((values >> np.uint64(32)).astype(np.uint32).view(np.int32)))
 
 
 def find_sets(texts: DataFrame, keys: DataFrame) -> DataFrame:
-    """(key, shingles) of the lines whose key is in ``keys``."""
+    """(key, shingles) of the lines whose key is in ``keys``. Within a pair of lines
+    half a hash tells shingles apart, which halves what is shuffled."""
     mask = (1 << WANTED_BITS) - 1
     wanted = np.zeros(mask + 1, bool)  # of fixed size; the join below drops what passes by chance
     wanted[keys.select(F.col("key").bitwiseAND(mask).alias("key")).distinct().toPandas()["key"].to_numpy(int)] = True
     packed = np.packbits(wanted)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = np.unpackbits(packed).view(bool)
+        wanted, seen = np.unpackbits(packed).view(bool), set()
         for batch in batches:
             for words in split_words(batch.column("text")):
                 lines = Lines(words)
-                kept = _fresh(lines.key) & wanted[lines.key & np.uint64(mask)]
+                kept = wanted[lines.key & np.uint64(mask)] & _fresh(lines.key, seen)
                 size = np.bincount(lines.line, minlength=len(lines.key)) * kept
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(lines.key[kept].view(np.int64)), _lists(lines.codes[kept[lines.line]], np.concatenate(([0], np.cumsum(size[kept]))))],
                     ["key", "shingles"])
 
-    return texts.select("text").mapInArrow(run, "key long, shingles array<long>").join(keys, "key", "left_semi").dropDuplicates(["key"])
+    return texts.select("text").mapInArrow(run, "key long, shingles array<int>").join(keys, "key", "left_semi").dropDuplicates(["key"])
 
 
 def _later_matches(lines: list[tuple]) -> Iterator[int]:
@@ -152,27 +165,28 @@ def _later_matches(lines: list[tuple]) -> Iterator[int]:
             earlier.append((key, size, at, own))
 
 
-def similar_lines(lines: DataFrame, firsts: DataFrame, texts: DataFrame) -> DataFrame:
+def similar_lines(posts: DataFrame, firsts: DataFrame, texts: DataFrame) -> DataFrame:
     """Keys of lines that are similar, but not equal, to an earlier line."""
-    posts = lines.select("key", "size", F.posexplode("prefix").alias("at", "shingle"))
-    same = "partition by shingle"
-    shared = stored(posts.withColumns({"low": F.expr(f"min(key) over ({same})"), "high": F.expr(f"max(key) over ({same})")})
-                    .where("low <> high").select("shingle", "key", "size", "at").distinct(), "line-dedup")
-    sets = find_sets(texts, shared.select("key").distinct())
-    rows = (shared.join(sets, "key").join(firsts, "key").select("shingle", "first", "key", "size", "at", "shingles")
-            .repartition("shingle").sortWithinPartitions("shingle", "first", "key"))
+    same = "over (partition by shingle)"
+    shared = posts.select("key", "size", "at", F.expr(f"min(key) {same}").alias("low"), F.expr(f"max(key) {same}").alias("high"),
+                          F.expr(f"bit_xor(xxhash64(key)) {same}").alias("group")).where("low <> high")
+    # Similar lines share many shingles. Shingles with the same lines are one group.
+    groups = stored(shared.groupBy("group", "key").agg(F.min("at").alias("at"), F.max("size").alias("size")), "line-dedup")
+    sets = find_sets(texts, groups.select("key").distinct())
+    rows = (groups.join(sets, "key").join(firsts, "key").select("group", "first", "key", "size", "at", "shingles")
+            .repartition("group").sortWithinPartitions("group", "first", "key"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        group, shingle = [], None
+        lines, group = [], None
         for batch in batches:
             found: list[int] = []
-            for row in zip(batch["shingle"], batch["key"], batch["size"], batch["at"], batch["shingles"]):
-                if row[0] != shingle:
-                    found += _later_matches(group)
-                    group, shingle = [], row[0]
-                group.append(row[1:])
+            for row in zip(batch["group"], batch["key"], batch["size"], batch["at"], batch["shingles"]):
+                if row[0] != group:
+                    found += _later_matches(lines)
+                    lines, group = [], row[0]
+                lines.append(row[1:])
             yield pd.DataFrame({"key": found}, dtype="int64")
-        yield pd.DataFrame({"key": list(_later_matches(group))}, dtype="int64")
+        yield pd.DataFrame({"key": list(_later_matches(lines))}, dtype="int64")
 
     return rows.drop("first").mapInPandas(run, "key long").distinct()
 
@@ -180,12 +194,16 @@ def similar_lines(lines: DataFrame, firsts: DataFrame, texts: DataFrame) -> Data
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, lines): the numbers, from 0, of the lines to remove from each document."""
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    lines = stored(find_lines(texts, count_shingles(texts)), "line-dedup")
+    found = stored(find_lines(texts), "line-dedup")
+    lines = found.where("line is not null").drop("n")
+    frequent = found.where("line is null").groupBy("key").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(1 << COUNT_BITS, np.int64)
+    counts[frequent["key"]] = frequent["n"]
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "line")
     firsts = stored(lines.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("n")), "line-dedup")
-    similar = similar_lines(lines, firsts.select("key", "first"), texts).withColumn("similar", F.lit(True))
+    similar = similar_lines(find_prefixes(texts, counts), firsts.select("key", "first"), texts).withColumn("similar", F.lit(True))
     drop = firsts.join(similar, "key", "left").where("n > 1 or similar")
-    return (lines.select("key", "doc_id", "line").join(drop, "key")
+    return (lines.join(drop, "key")
             .where(F.col("similar").isNotNull() | (place > F.col("first"))).groupBy("doc_id").agg(F.collect_set("line").alias("lines")))
 
 
