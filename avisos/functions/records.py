@@ -37,6 +37,11 @@ def id_status(col: Column | str) -> Column:
             .otherwise(F.lit("invalid")))
 
 
+def utc_day(time: Column | str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(time) / F.lit(86_400_000_000)).cast("int"))
+
+
 def serialize_flag(col: Column | str) -> Column:
     """Three-state flag as stored text: 'true', 'false' or ''."""
     c = F.col(col) if isinstance(col, str) else col

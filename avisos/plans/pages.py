@@ -7,19 +7,17 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from avisos.functions.records import parse_id, sanitize_url
 from avisos.operators.keywords import keyword_join
 from avisos.session import new_run_dir
-from avisos.sources.pages import parse_pages
+from avisos.sources.pages import RECORD_COLUMNS, judge_pages
 from avisos.sources.tables import read_table
 
 
 def ingest_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Records of usable pages; bad pages and records without a valid id are
-    written to quarantine tables with their reason."""
-    run_dir = new_run_dir(spark, "ingest_pages")
-    records, bad_pages, bad_records = parse_pages(read_table(spark, root, "feed_pages"))
-    bad_pages.write.mode("append").parquet(f"{run_dir}/quarantine_pages")
-    bad_records.write.mode("append").parquet(f"{run_dir}/quarantine_records")
-    records.write.mode("append").parquet(f"{run_dir}/records")
-    return spark.read.parquet(f"{run_dir}/records")
+    """Records of usable pages. Bad pages and records without a valid id are written
+    beside them with their reason; each body is parsed once."""
+    judged = judge_pages(read_table(spark, root, "feed_pages"))
+    path = f"{new_run_dir(spark, 'ingest_pages')}/judged"
+    judged.withColumn("good", F.col("reason").isNull()).write.partitionBy("good").parquet(path)
+    return spark.read.schema(judged.schema.add("good", "boolean")).parquet(path).where("good").select(*RECORD_COLUMNS)
 
 
 def sanitized_urls(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from avisos.functions import extraction as X
-from avisos.functions.records import parse_id
+from avisos.functions.records import parse_id, utc_day
 from avisos.functions.scores import ratio
 from avisos.functions.text import normalize_text, padded
 from avisos.sources.tables import read_table
@@ -37,11 +37,13 @@ def transaction_facts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def spend_by_app_of(facts: DataFrame) -> DataFrame:
+    """Totals of completed transactions. A total beyond 18 digits is null; n and
+    max_value still show it."""
     done = facts.where((F.col("is_completed") == "true") & F.col("value").isNotNull()
                        & F.col("direction").isin("income", "expense"))
-    return (done.groupBy("app_name", F.to_date("fetched_at").alias("day"), "direction")
+    return (done.groupBy("app_name", utc_day("fetched_at").alias("day"), "direction")
             .agg(F.count(F.lit(1)).alias("n"),
-                 F.sum(F.col("value").cast("decimal(18,2)")).cast("decimal(20,2)").alias("total"),
+                 F.sum(F.col("value").try_cast("decimal(28,2)")).try_cast("decimal(20,2)").alias("total"),
                  F.max("value").alias("max_value")))
 
 

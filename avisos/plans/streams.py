@@ -18,7 +18,7 @@ from avisos.functions.text import normalize_text, padded
 from avisos.operators.sync import STATE_COLUMNS, STORED_COLUMNS, sync_batches
 from avisos.plans.prediction import DEFAULT_VERSION, PREDICTION_COLUMNS, load_model, predict
 from avisos.plans.sync import QUARANTINE_SCHEMA, STATE_SCHEMA, STORED_SCHEMA
-from avisos.session import ensure_checkpoint_dir, new_run_dir
+from avisos.session import new_run_dir, stored as keep_table
 from avisos.sources.stored import stored_ids
 from avisos.sources.tables import SCHEMAS, read_table, table_path
 from avisos.streaming.feeds import landed_stream, start_batches, start_file_sink
@@ -92,36 +92,59 @@ def predict_stream(spark: SparkSession, root: str, version: str = DEFAULT_VERSIO
 
 # --- sync ----------------------------------------------------------------------
 
+LANDED_SCHEMA = SCHEMAS["feed_records"]
+BATCHES = "landing batches"  # commits under this name have the last synced batch_id as epoch
+
+
 def sync_sink(spark: SparkSession, path: str) -> EpochSink:
     return EpochSink(spark, path, {"stored": STORED_SCHEMA, "sync_state": STATE_SCHEMA,
-                                   "quarantine": QUARANTINE_SCHEMA})
+                                   "quarantine": QUARANTINE_SCHEMA, "landed": LANDED_SCHEMA})
+
+
+def sync_landed(sink: EpochSink, persisted: DataFrame, state: DataFrame, before: int | None = None) -> None:
+    """Sync the landed batches not yet synced, up to (not with) batch ``before``.
+
+    Stored rows, state rows and quarantined rows are committed together.
+    """
+    done = sink.last_epoch(BATCHES)
+    rows = sink.read("landed").drop("epoch")
+    rows = rows if done is None else rows.where(F.col("batch_id") > done)
+    rows = rows if before is None else rows.where(F.col("batch_id") < before)
+    last = rows.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return
+    ids = persisted.unionByName(sink.read("stored").select("dataset", "id"))
+    current = state.select(*STATE_COLUMNS).unionByName(sink.read("sync_state").select(*STATE_COLUMNS))
+    out = sync_batches(rows, ids, current, materialize=lambda df: keep_table(df, "sync_stream"))
+    ordered = out.stored.repartitionByRange("dataset", "split", "id").sortWithinPartitions("dataset", "split", "id")
+    sink.write(last, {"stored": ordered, "sync_state": out.state.select(*STATE_COLUMNS), "quarantine": out.quarantine},
+               partition_by={"stored": ["dataset", "split"]}, stream=BATCHES)
 
 
 def start_sync_stream(stream: DataFrame, stored: DataFrame, state: DataFrame, sink: EpochSink,
                       checkpoint_path: str, **trigger) -> StreamingQuery:
-    """Sync each micro-batch of landed rows against what is stored so far.
+    """Sync landed rows batch by batch, however the files divide them.
+
+    Files land in ascending batch_id, and a batch may span several. So each
+    micro-batch first commits its rows as landed, then syncs the batches before
+    the newest one, which are complete. The newest waits for more files; when no
+    more will come, :func:`sync_landed` without a limit syncs it. A part that
+    comes after its batch was synced is quarantined as late.
 
     ``stored`` (raw stored schema) and ``state`` are the sets and state before
-    the stream; the rows and state the stream committed are added to them for
-    every micro-batch. Stored rows, state rows and quarantined rows of one
-    micro-batch are committed together.
+    the stream.
     """
-    spark = stream.sparkSession
-    ensure_checkpoint_dir(spark)
-    base_ids = stored_ids(stored)
+    persisted = keep_table(stored_ids(stored), "sync_stream")
 
     def body(batch: DataFrame, epoch: int) -> None:
-        if sink.is_committed(epoch):
-            return
-        persisted = base_ids.unionByName(sink.read("stored").select("dataset", "id"))
-        current_state = state.select(*STATE_COLUMNS).unionByName(sink.read("sync_state").select(*STATE_COLUMNS))
-        out = sync_batches(batch, persisted, current_state, materialize=lambda df: df.checkpoint(eager=True))
-        partitions = max(1, spark.sparkContext.defaultParallelism)
-        rows = (out.stored.repartitionByRange(partitions, "dataset", "split", "id")
-                .sortWithinPartitions("dataset", "split", "id"))
-        sink.write(epoch, {"stored": rows, "sync_state": out.state.select(*STATE_COLUMNS),
-                           "quarantine": out.quarantine},
-                   partition_by={"stored": ["dataset", "split"]})
+        if not sink.is_committed(epoch):
+            late = F.col("batch_id") <= F.lit(sink.last_epoch(BATCHES)).cast("bigint")
+            rows = batch.select(*LANDED_SCHEMA.names).withColumn("late", F.coalesce(late, F.lit(False)))
+            sink.write(epoch, {"landed": rows.where("not late").drop("late"), "quarantine": rows.where("late").drop("late").withColumn(
+                "reason", F.lit("late part of a synced batch")).select(*QUARANTINE_SCHEMA.names)})
+        newest = sink.read("landed").agg(F.max("batch_id")).first()[0]
+        if newest is not None:
+            sync_landed(sink, persisted, state, before=newest)
 
     return start_batches(stream, body, checkpoint_path, **trigger)
 
@@ -130,6 +153,7 @@ def sync_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the landed rows through the sync; the rows it stored."""
     run = new_run_dir(spark, "sync_stream")
     sink = sync_sink(spark, f"{run}/sink")
-    start_sync_stream(_feed_stream(spark, root), read_table(spark, root, "stored_notifications"),
-                      read_table(spark, root, "sync_state"), sink, f"{run}/checkpoint").awaitTermination()
+    stored, state = read_table(spark, root, "stored_notifications"), read_table(spark, root, "sync_state")
+    start_sync_stream(_feed_stream(spark, root), stored, state, sink, f"{run}/checkpoint").awaitTermination()
+    sync_landed(sink, stored_ids(stored), state)
     return sink.read("stored").select(*STORED_COLUMNS)

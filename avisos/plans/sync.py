@@ -24,7 +24,7 @@ from avisos.operators import feed as feed_ops
 from avisos.operators.holdout import rank_by_hash
 from avisos.operators.sync import STATE_COLUMNS, STORED_COLUMNS, final_state, sync_batches
 from avisos.plans import sql_rules as R
-from avisos.session import ensure_checkpoint_dir, new_run_dir
+from avisos.session import new_run_dir, stored as keep_table
 from avisos.sources.stored import stored_ids, valid_feed_rows
 from avisos.sources.tables import read_table
 
@@ -43,16 +43,14 @@ def run_sync(spark: SparkSession, feed: DataFrame, stored: DataFrame, state: Dat
              run_dir: str, *, skip_recorded: bool = True) -> SyncRun:
     """Sync ``feed`` against the ``stored`` sets (raw stored schema, ids as
     text) and ``state``; writes below ``run_dir``."""
-    ensure_checkpoint_dir(spark)
     out = sync_batches(feed, stored_ids(stored), state, skip_recorded=skip_recorded,
-                       materialize=lambda df: df.checkpoint(eager=True))
+                       materialize=lambda df: keep_table(df, "sync"))
     stored_path = f"{run_dir}/stored"
     state_path = f"{run_dir}/sync_state"
     quarantine_path = f"{run_dir}/quarantine"
 
     rows = out.stored
-    partitions = max(1, spark.sparkContext.defaultParallelism)
-    (rows.repartitionByRange(partitions, "dataset", "split", "id")
+    (rows.repartitionByRange("dataset", "split", "id")
      .sortWithinPartitions("dataset", "split", "id")
      .write.mode("append").partitionBy("dataset", "split").parquet(stored_path))
     out.quarantine.write.mode("append").parquet(quarantine_path)
@@ -81,7 +79,7 @@ QUARANTINE_SCHEMA = T.StructType([
     T.StructField("page", T.IntegerType()), T.StructField("pos", T.IntegerType()),
     T.StructField("id", T.StringType()), T.StructField("app_name", T.StringType()),
     T.StructField("text", T.StringType()), T.StructField("is_financial_transaction", T.BooleanType()),
-    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("fetched_at", T.TimestampType()), T.StructField("reason", T.StringType()),
 ])
 
 

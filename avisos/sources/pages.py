@@ -1,61 +1,52 @@
 """Landed raw feed pages: JSON bodies parsed into notification records.
 
-A page is usable when its HTTP status is 200 and its body is a JSON array of
-objects; any other page is quarantined whole with a reason. Each element keeps
-its 0-based position. Records whose id is not a JSON integer, or a string
+A page is usable when its HTTP status is 200 and its body is exactly one JSON
+array of objects; any other page is quarantined whole with a reason. Each element
+keeps its 0-based position. Records whose id is not a JSON integer, or a string
 holding a base-10 integer, are quarantined on their own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
-from pyspark.sql import types as T
-
-from avisos.functions.records import parse_id
-
-# Explicit record schema; id and texts are read as text so that an integer
-# and an integer string are both accepted, the flag only as a JSON boolean.
-RECORD_TEXT_SCHEMA = T.StructType([
-    T.StructField("id", T.StringType()),
-    T.StructField("app_name", T.StringType()),
-    T.StructField("text", T.StringType()),
-])
-RECORD_FLAG_SCHEMA = T.StructType([T.StructField("is_financial_transaction", T.BooleanType())])
-_ELEMENTS = T.ArrayType(T.StringType())
-
-_PARSE_OPTIONS = {"mode": "PERMISSIVE"}
-
-
-def parse_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Returns ``(records, bad_pages, bad_records)``."""
-    body = F.col("body")
-    elements = F.from_json(body, _ELEMENTS, _PARSE_OPTIONS)
-    staged = pages.select("page_file_id", "feed", "page", "http_status", "body",
-                          elements.alias("elements"))
-    is_array = F.ltrim(body).startswith("[") & F.col("elements").isNotNull()
-    all_objects = F.forall("elements", lambda e: F.coalesce(F.ltrim(e).startswith("{"), F.lit(False)))
-    reason = (F.when(F.col("http_status") != 200, F.concat(F.lit("http status "), F.col("http_status").cast("string")))
-              .when(body.isNull(), F.lit("empty body"))
-              .when(~is_array, F.lit("body is not a JSON array"))
-              .when(~all_objects, F.lit("array element is not an object")))
-    judged = staged.withColumn("reason", reason)
-    bad_pages = judged.where(F.col("reason").isNotNull()).select(
-        "page_file_id", "feed", "page", "http_status", "reason")
-
-    exploded = (judged.where(F.col("reason").isNull())
-                .select("page_file_id", "feed", "page", F.posexplode("elements").alias("pos", "element")))
-    fields = exploded.select(
-        "page_file_id", "feed", "page", "pos", "element",
-        F.from_json("element", RECORD_TEXT_SCHEMA, _PARSE_OPTIONS).alias("r"),
-        F.from_json("element", RECORD_FLAG_SCHEMA, _PARSE_OPTIONS).alias("f"))
-    with_id = fields.withColumn("id", parse_id(F.col("r.id")))
-    records = with_id.where(F.col("id").isNotNull()).select(
-        "page_file_id", "feed", "page", "pos", "id",
-        F.coalesce(F.col("r.app_name"), F.lit("")).alias("app_name"),
-        F.coalesce(F.col("r.text"), F.lit("")).alias("text"),
-        F.col("f.is_financial_transaction").alias("is_financial_transaction"))
-    bad_records = with_id.where(F.col("id").isNull()).select(
-        "page_file_id", "feed", "page", "pos",
-        F.when(F.col("r.id").isNull(), F.lit("missing id")).otherwise(F.lit("invalid id")).alias("reason"),
-        F.col("element").alias("raw"))
-    return records, bad_pages, bad_records
+from pyspark.sql import Column, DataFrame, functions as F
+
+from avisos.functions.records import id_status, parse_id
+
+RECORD_COLUMNS = ["page_file_id", "feed", "page", "pos", "id", "app_name", "text", "is_financial_transaction"]
+
+
+def _typed(element: Column, path: str, kind: str) -> Column:
+    """The value at ``path`` as text if it has the JSON type ``kind``, else null."""
+    value = F.try_variant_get(element, path, "variant")
+    return F.when(F.schema_of_variant(value) == kind, F.try_variant_get(element, path, "string"))
+
+
+def judge_pages(pages: DataFrame) -> DataFrame:
+    """Every page and record with its ``reason`` for quarantine, null if it is good.
+
+    kind 'page' has one row for each bad page, kind 'record' one for each element
+    of the others. app_name and text that aren't JSON strings become ''.
+    """
+    # The parser ignores what follows a value. Inside other JSON nothing can follow it.
+    wrapped = F.try_parse_json(F.concat(F.lit('[{"body":'), "body", F.lit('},"end"]')))
+    whole = F.try_variant_get(wrapped, "$[1]", "string") == "end"
+    alone = F.size(F.try_variant_get(wrapped, "$[0]", "map<string,variant>")) == 1
+    staged = pages.select("page_file_id", "feed", "page", "fetched_at", "http_status",
+                          F.when(whole & alone, F.try_variant_get(wrapped, "$[0].body", "variant")).alias("parsed"))
+    elements = F.try_variant_get("parsed", "$", "array<variant>")
+    objects = F.forall(elements, lambda e: F.schema_of_variant(e).startswith("OBJECT"))
+    reason = (F.when(F.col("http_status") != 200, F.lit("http_status")).when(F.col("parsed").isNull(), F.lit("bad_json"))
+              .when(~F.coalesce(objects, F.lit(False)), F.lit("not_records")))
+    judged = staged.withColumns({"page_reason": reason, "elements": F.when(reason.isNull(), elements)})
+    rows = (judged.select("page_file_id", "feed", "page", "fetched_at", "page_reason", F.posexplode_outer("elements").alias("pos", "element"))
+            .where("page_reason is not null or element is not null"))
+    number, text = _typed(F.col("element"), "$.id", "BIGINT"), _typed(F.col("element"), "$.id", "STRING")
+    given = F.schema_of_variant(F.try_variant_get("element", "$.id", "variant"))
+    missing = given.isNull() | (given == "VOID") | ((given == "STRING") & (id_status(text) == "blank"))
+    read = rows.withColumn("id", parse_id(F.coalesce(number, text)))
+    return read.select(
+        F.when(F.col("page_reason").isNull(), "record").otherwise("page").alias("kind"), "page_file_id", "feed", "page", "fetched_at", "pos", "id",
+        F.coalesce(_typed(F.col("element"), "$.app_name", "STRING"), F.lit("")).alias("app_name"),
+        F.coalesce(_typed(F.col("element"), "$.text", "STRING"), F.lit("")).alias("text"),
+        _typed(F.col("element"), "$.is_financial_transaction", "BOOLEAN").cast("boolean").alias("is_financial_transaction"),
+        F.coalesce("page_reason", F.when(F.col("id").isNull(), F.when(missing, "missing_id").otherwise("invalid_id"))).alias("reason"))

@@ -33,6 +33,8 @@ SCHEMAS: dict[str, T.StructType] = {
     # Probabilities a model version gave to stored holdout rows.
     "holdout_scores": _schema(("version", S), ("id", L), ("label", I), ("probability", D),
                               ("scored_at", TS)),
+    # Probabilities model versions gave to landed notifications in daily use.
+    "prediction_log": _schema(("prediction_id", L), ("version", S), ("id", L), ("probability", D), ("scored_at", TS)),
     # Sync state history per dataset.
     "sync_state": _schema(("dataset", S), ("batch_id", L), ("highest_synced_id", L),
                           ("terminal_page_last_id", L), ("last_page_synced", I),

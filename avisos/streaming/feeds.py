@@ -11,9 +11,6 @@ resumes after the last committed micro-batch.
 * Jobs that need joins, aggregates or state across the rows of a micro-batch
   run as ``foreachBatch`` bodies writing through an
   :class:`~avisos.streaming.sinks.EpochSink`.
-
-The sync needs whole landing batches inside one micro-batch: each landed file
-must hold whole batches, and files must land in batch order.
 """
 
 from __future__ import annotations

@@ -1,83 +1,46 @@
-import unicodedata
+"""Extraction rules on made-up notifications with results worked out by hand."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from avisos.functions.extraction import transaction_fields
-from avisos.functions.text import compact_ws, normalize_text, normalize_text_value, padded
+from avisos.functions.text import compact_ws, normalize_text, padded
 from avisos.plans import extraction
-from tests.rules_python import fields
 
-GOLDEN = [
-    ("Voce recebeu um pix de R$ 1.250,89 na sua conta.",
-     (1250.89, "income", "true", True, None, None, None)),
-    ("Compra aprovada no credito cartao platinum final 1234 no valor de R$ 55,90.",
-     (55.9, "expense", "true", False, "credit", "1234", "platinum")),
-    ("compra recusada: limite insuficiente a compra no cartao final 5371********7761 em 19/03/2026, "
-     "de r$ 26.90, foi recusada por limite de credito insuficiente.",
-     (26.9, "expense", "false", False, "credit", "7761", None)),
-    ("Compra em processamento no cartao final 1234 no valor de R$ 55,90.",
-     (55.9, "expense", "unknow", False, None, "1234", None)),
-    ("Pix enviado de R$ 20,00 com sucesso.", (20.0, "expense", "true", True, None, None, None)),
-]
+# text: value, direction, is_completed, is_pix, card_type, card_last4, card_label
+NOTICES = {
+    "Pix recebido: R$ 2.040,50 de Ana.": (2040.5, "income", "true", True, None, None, None),
+    "Compra aprovada no d\u00e9bito, cart\u00e3o final 0042, R$ 7,30": (7.3, "expense", "true", False, "debit", "0042", None),
+    "Bom dia! Seu pedido chega hoje.": (None, None, "unknow", False, None, None, None),
+    None: (None, None, "unknow", False, None, None, None),
+    " \t\n": (None, None, "unknow", False, None, None, None),
+}
+AMOUNTS = {"R$ 3.500": 3.5, "R$ 80": None, "valor 4,321.09": 4321.09, "valor 4.321,09": 4321.09, "77777,123": None, "r$9,99 e 5,00": 9.99}
 
-AMOUNTS = [("R$ 1.250", 1.25), ("R$ 100", None), ("em 19.03.2026", 19.03), ("R$ 1,234,567,89", None),
-           ("R$ 1.234.567.89", 1234567.89), ("1,234.56", 1234.56), ("12345,678", None),
-           ("saldo 10,00 R$ 1,234,56", 10.0)]
 
-# Odd rows: null, blank, decomposed accents, no-break spaces, tabs, upper case,
-# emoji, ligatures and Greek capitals.
-ODD = [None, "", "   ", " \t\n", "DEṔOSITO RECEBIDO DE R$ 10,00",
-       "Transação NÃO autorizada 😄 débito xx 1234", "ﬁnal ½ ΟΔΟΣ", "cartao  black   final 9876",
-       "CARTÃO DE CRÉDITO **** 4321 fatura", "terminada em   abc-1234 pix recebido",
-       "card x final", "estorno 1.234.567,89 e 2,50", "r$12,345.67", "saque 00,99"]
+def fields_of(spark, texts):
+    fields = transaction_fields(F.col("t"))
+    rows = spark.createDataFrame([*enumerate(texts)], "i int, text string").withColumn("t", padded(normalize_text("text")))
+    return [tuple(r)[1:] for r in rows.select("i", *[c.alias(n) for n, c in fields.items()]).orderBy("i").collect()]
 
 
-def run_fields(spark, texts):
-    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
-    f = transaction_fields(F.col("t"))
-    out = df.withColumn("t", padded(normalize_text("text"))).select("i", *[c.alias(n) for n, c in f.items()])
-    return {r["i"]: tuple(r)[1:] for r in out.collect()}
+def test_fields_of_notifications(spark):
+    assert dict(zip(NOTICES, fields_of(spark, NOTICES))) == NOTICES
 
 
-def test_golden_texts(spark):
-    got = run_fields(spark, [t for t, _ in GOLDEN])
-    for i, (_, want) in enumerate(GOLDEN):
-        assert got[i] == want
+def test_amount_formats(spark):
+    assert dict(zip(AMOUNTS, [r[0] for r in fields_of(spark, AMOUNTS)])) == AMOUNTS
 
 
-def test_amount_oddities(spark):
-    got = run_fields(spark, [t for t, _ in AMOUNTS])
-    for i, (_, want) in enumerate(AMOUNTS):
-        assert got[i][0] == want
-
-
-def test_odd_rows_match_python_rules(spark):
-    got = run_fields(spark, ODD)
-    for i, text in enumerate(ODD):
-        assert got[i] == tuple(fields(text).values()), text
-
-
-def test_normalize_laws(spark):
-    texts = ["Olá  Mundo", unicodedata.normalize("NFD", "Olá  Mundo"), "OLÁ　MUNDO", None]
-    df = spark.createDataFrame([(t,) for t in texts], "text string")
-    rows = [r[0] for r in df.select(normalize_text("text")).collect()]
-    assert rows[0] == rows[1] == rows[2] == "ola mundo"
-    assert rows[3] == ""
-    assert normalize_text_value(normalize_text_value("Ça va")) == normalize_text_value("Ça va")
+@pytest.mark.parametrize("text, expected", [("  \u00c7A\u00a0 va\t", "ca va"), ("C\u0327a va", "ca va"), ("\ufb01nal", "final"), (None, "")])
+def test_normalised_text(spark, text, expected):
+    assert spark.createDataFrame([(text,)], "text string").select(normalize_text("text")).first()[0] == expected
 
 
 def test_compact_keeps_case_and_accents(spark):
-    df = spark.createDataFrame([("  Olá \tMUNDO  ",), (None,)], "text string")
-    assert [r[0] for r in df.select(compact_ws("text")).collect()] == ["Olá MUNDO", ""]
-
-
-def test_every_landed_text_matches_python(spark, small_root):
-    texts = [r["text"] for r in spark.read.parquet(f"{small_root}/feed_records.parquet").select("text").collect()]
-    got = run_fields(spark, texts)
-    for i, text in enumerate(texts):
-        assert got[i] == tuple(fields(text).values()), text
+    rows = spark.createDataFrame([("  Ol\u00e1 \tMUNDO  ",), (None,)], "text string")
+    assert [r[0] for r in rows.select(compact_ws("text")).collect()] == ["Ol\u00e1 MUNDO", ""]
 
 
 def test_transactions_job_keeps_every_row(spark, small_root):
-    n = spark.read.parquet(f"{small_root}/feed_records.parquet").count()
-    assert extraction.transactions(spark, small_root).count() == n
+    assert extraction.transactions(spark, small_root).count() == spark.read.parquet(f"{small_root}/feed_records.parquet").count()

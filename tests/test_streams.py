@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from avisos.plans import streams, sync
 from avisos.session import new_run_dir
+from avisos.sources.stored import stored_ids
 from avisos.sources.tables import SCHEMAS, read_table
 from avisos.streaming.feeds import landed_stream
 from tests.conftest import data_root
@@ -44,6 +45,8 @@ def test_sync_stream_restarts_and_equals_batch(spark):
     again = landed_stream(spark, land, SCHEMAS["feed_records"], max_files_per_trigger=7)
     streams.start_sync_stream(again, stored, state, sink, f"{run}/checkpoint").awaitTermination()
 
+    # The newest batch waited for more files; none will come.
+    streams.sync_landed(sink, stored_ids(stored), state)
     streamed = sink.read("stored")
     batch = sync.sync_feeds(spark, root)
     cols = ["dataset", "split", "batch_id", "id", "app_name", "text", "is_financial_transaction"]
