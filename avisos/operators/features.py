@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from avisos.functions.text import normalize_text
-from avisos.session import ensure_checkpoint_dir
+from avisos.session import stored
 
 MIN_DF = 2
 CHAR_MIN, CHAR_MAX = 3, 5
@@ -33,14 +33,11 @@ def number_rows(df: DataFrame, order_cols: list[str], name: str) -> DataFrame:
     without a single-partition window. Rows are range-partitioned, each
     partition's size gives its offset, and rows are numbered inside their
     partition."""
-    spark = df.sparkSession
-    parts = max(1, spark.sparkContext.defaultParallelism)
-    ranged = df.repartitionByRange(parts, *order_cols).withColumn("_part", F.spark_partition_id())
+    ranged = df.repartitionByRange(*order_cols).withColumn("_part", F.spark_partition_id())
     # Range bounds come from a sample, so two evaluations of ``ranged`` may
     # place a row in different partitions. The sizes and the numbering below
-    # must see the same placement: materialise it once in the shared folder.
-    ensure_checkpoint_dir(spark)
-    ranged = ranged.checkpoint(eager=True)
+    # must see the same placement: write it once to the shared folder.
+    ranged = stored(ranged, "numbered")
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
@@ -108,12 +105,16 @@ def doc_freq(terms: DataFrame, n_docs: int, min_df: int = MIN_DF) -> DataFrame:
     return df.withColumn("idf", idf)
 
 
+class TooFewTerms(RuntimeError):
+    """The texts share no terms, so nothing can be learned from them."""
+
+
 def require_terms(vocab: DataFrame) -> None:
     """Stops when a block keeps no term after the document-frequency cut."""
     kept = {r["block"] for r in vocab.select("block").distinct().collect()}
     for block in ("word", "char"):
         if block not in kept:
-            raise RuntimeError(f"after pruning, no {block} terms remain; more training text is needed")
+            raise TooFewTerms(f"after pruning, no {block} terms remain; more training text is needed")
 
 
 def tfidf(terms: DataFrame, vocab: DataFrame, keys: tuple[str, ...] = ("doc",)) -> DataFrame:

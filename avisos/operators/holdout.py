@@ -9,19 +9,14 @@ bucket. Hash prefixes are uniform, so buckets stay small whatever the skew.
 
 from __future__ import annotations
 
+import math
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F
-from pyspark.sql import types as T
 
 HOLDOUT_RATIO = 0.2
 PREFIX_CHARS = 4
 
-_PLAN_ITEM = T.StructType([
-    T.StructField("batch_id", T.LongType()),
-    T.StructField("n", T.LongType()),
-    T.StructField("k", T.LongType()),
-    T.StructField("carry", T.DoubleType()),
-])
-
 
 def holdout_hash(dataset: Column, id_col: Column) -> Column:
     """Lower-case hex SHA-256 of the UTF-8 text 'dataset:id'."""
@@ -63,21 +58,18 @@ def holdout_plan(counts: DataFrame, carries: DataFrame, ratio: float = HOLDOUT_R
 
     ``counts`` has (dataset, batch_id, n); ``carries`` has (dataset, carry0).
     k = floor(ratio·n + c), next c = ratio·n + c − k in double arithmetic; a
-    batch with n = 0 keeps c. The per-dataset list holds one entry per batch,
-    so it grows with the number of batches, never with rows.
+    batch with n = 0 keeps c. A task passes once over the batches of a dataset,
+    whose number grows with the batches, never with rows.
     """
-    per_dataset = (counts.groupBy("dataset")
-                   .agg(F.array_sort(F.collect_list(F.struct("batch_id", "n"))).alias("_batches"))
-                   .join(carries, "dataset", "left"))
-
-    def step(acc, x):
-        wanted = x["n"].cast("double") * F.lit(ratio) + acc["c"]
-        k = F.when(x["n"] == 0, F.lit(0).cast("bigint")).otherwise(F.floor(wanted))
-        c = F.when(x["n"] == 0, acc["c"]).otherwise(wanted - F.floor(wanted).cast("double"))
-        item = F.struct(x["batch_id"].alias("batch_id"), x["n"].alias("n"), k.alias("k"), c.alias("carry"))
-        return F.struct(c.alias("c"), F.array_append(acc["out"], item).alias("out"))
-
-    start = F.struct(F.coalesce(F.col("carry0"), F.lit(0.0)).cast("double").alias("c"),
-                     F.array().cast(T.ArrayType(_PLAN_ITEM)).alias("out"))
-    planned = per_dataset.select("dataset", F.aggregate("_batches", start, step)["out"].alias("_plan"))
-    return planned.select("dataset", F.inline("_plan"))
+    def carry_on(batches: pd.DataFrame) -> pd.DataFrame:
+        batches = batches.sort_values("batch_id")
+        carry, sizes, carries_after = float(batches["carry0"].iloc[0]), [], []
+        for n in batches["n"].tolist():
+            wanted = n * ratio + carry
+            sizes.append(math.floor(wanted) if n else 0)
+            carry = wanted - sizes[-1]
+            carries_after.append(carry)
+        return batches.assign(k=sizes, carry=carries_after)[["dataset", "batch_id", "n", "k", "carry"]]
+
+    return (counts.join(carries, "dataset", "left").withColumn("carry0", F.coalesce("carry0", F.lit(0.0)))
+            .groupBy("dataset").applyInPandas(carry_on, "dataset string, batch_id bigint, n bigint, k bigint, carry double"))

@@ -3,14 +3,11 @@
 Entries are normalised like the texts; an entry counts once per text when it
 occurs as a substring of the space-padded normalised text.
 
-* A dictionary of a checked small size is broadcast and matched with native
-  ``contains`` in a nested-loop join.
-* A larger one is matched through an index on each entry's first three
-  characters: a text can only contain an entry if it contains that 3-gram, so
-  text 3-grams (first filtered by the broadcast set of index grams, which is
-  bounded by the 3-gram alphabet, not by the data) are equi-joined to the
-  entries and each candidate is verified with ``contains``. Entries shorter
-  than three characters are few by construction and stay broadcast.
+An entry is filed under its first characters (three, or all if it has fewer).
+Each place of a text gives the piece that starts there, as long as the longest
+entry; it is joined to the entries filed under its own first characters and
+compared. So work grows with the length of the texts, not with the dictionary,
+and no row carries a whole text.
 """
 
 from __future__ import annotations
@@ -18,10 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from avisos.functions.text import normalize_text, padded
+from avisos.session import stored
 
-# Largest number of dictionary entries matched by a broadcast nested-loop join.
-MAX_BROADCAST_ENTRIES = 5000
-INDEX_CHARS = 3
+FILED_CHARS = 3
 
 
 def dictionary_entries(weights: DataFrame) -> DataFrame:
@@ -32,30 +28,17 @@ def dictionary_entries(weights: DataFrame) -> DataFrame:
             .agg(F.max("weight").cast("bigint").alias("weight")))
 
 
-def _broadcast_matches(t: DataFrame, entries: DataFrame) -> DataFrame:
-    return t.join(F.broadcast(entries), F.col("t").contains(F.col("keyword")))
-
-
-def _indexed_matches(t: DataFrame, entries: DataFrame) -> DataFrame:
-    short = entries.where(F.length("keyword") < INDEX_CHARS)
-    long = entries.where(F.length("keyword") >= INDEX_CHARS).withColumn("g", F.substring("keyword", 1, INDEX_CHARS))
-    index_grams = F.broadcast(long.select("g").distinct())
-    grams = F.array_distinct(F.transform(F.sequence(F.lit(1), F.length("t") - INDEX_CHARS + 1),
-                                         lambda i: F.substring("t", i, INDEX_CHARS)))
-    text_grams = (t.where(F.length("t") >= INDEX_CHARS).select("row", "id", "t", F.explode(grams).alias("g"))
-                  .join(index_grams, "g", "left_semi"))
-    candidates = text_grams.join(long, "g").where(F.col("t").contains(F.col("keyword"))).drop("g")
-    return candidates.unionByName(_broadcast_matches(t, short))
-
-
 def keyword_join(texts: DataFrame, weights: DataFrame) -> DataFrame:
     """(row, id, dictionary, score, hits) for every text row (``row`` unique,
     ``id``, ``text``) and dictionary with at least one occurring entry."""
-    entries = dictionary_entries(weights)
-    t = texts.withColumn("t", padded(normalize_text("text"))).select("row", "id", "t")
-    if entries.count() <= MAX_BROADCAST_ENTRIES:
-        pairs = _broadcast_matches(t, entries)
-    else:
-        pairs = _indexed_matches(t, entries)
-    return (pairs.groupBy("row", "id", "dictionary")
-            .agg(F.sum("weight").alias("score"), F.count(F.lit(1)).alias("hits")))
+    entries = stored(dictionary_entries(weights).withColumn("filed", F.substring("keyword", 1, FILED_CHARS)), "keywords")
+    sizes = entries.agg(F.max(F.length("keyword")).alias("longest"), F.collect_set(F.length("filed")).alias("filed")).first()
+    places = (texts.select("row", "id", padded(normalize_text("text")).alias("t"))
+              .select("row", "id", F.explode(F.transform(F.sequence(F.lit(1), F.length("t")),
+                                                         lambda i: F.substring("t", i, F.lit(sizes["longest"] or 0)))).alias("piece")))
+    filed = F.array(*[F.substring("piece", 1, n) for n in sorted(sizes["filed"])]).cast("array<string>")
+    found = (places.select("*", F.explode(F.array_distinct(filed)).alias("filed")).join(entries, "filed")
+             .where(F.col("piece").startswith(F.col("keyword"))))
+    hits = found.groupBy("row", "id", "dictionary").agg(F.collect_set(F.struct("keyword", "weight")).alias("entries"))
+    score = F.aggregate("entries", F.lit(0).cast("bigint"), lambda total, entry: total + entry["weight"])
+    return hits.select("row", "id", "dictionary", score.alias("score"), F.size("entries").cast("bigint").alias("hits"))

@@ -13,26 +13,23 @@ objective ``0.5·|w|² + C·Σ sᵢ·lossᵢ`` equals MLlib's weighted mean loss
 
 from __future__ import annotations
 
-import sys
 from dataclasses import dataclass
+from functools import cached_property
 
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import StructType
 
 from avisos.functions.scores import sigmoid
 from avisos.functions.text import normalize_text
 from avisos.operators import features as feat
 from avisos.operators.examples import class_weights
-
-try:
-    from pyspark import cloudpickle
-
-    # Ship this module's code with the vector UDF so executors need no install.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-except (ImportError, AttributeError, ValueError):
-    pass
+from avisos.session import stored
 
 C = 1.0
-MAX_ITER = 2000
+MAX_ITER = 10_000
 TOLERANCE = 1e-12
 ROWS_PER_PARTITION = 20_000
 
@@ -43,6 +40,12 @@ class FittedFeatures:
     categories: DataFrame   # (category, app_index)
     n_docs: int
 
+    @cached_property
+    def index(self) -> tuple[DataFrame, int]:
+        """(block, term, index) of every feature, and how many there are."""
+        index, size = feat.feature_index(self.vocab, self.categories)
+        return stored(index, "feature_index"), size
+
 
 def fit_features(examples: DataFrame, materialize=None) -> tuple[FittedFeatures, DataFrame, DataFrame]:
     """Vocabulary and categories of ``examples``; also returns the documents
@@ -82,14 +85,9 @@ def linear_probability(texts: DataFrame, fitted: FittedFeatures, coefficients: D
             .select(*keys, z.alias("z"), sigmoid(z).alias("probability")))
 
 
-def _to_vector(size, indices, values):
-    from pyspark.ml.linalg import SparseVector
-    return SparseVector(int(size), list(indices), list(values))
-
-
 def vectors(weights: DataFrame, fitted: FittedFeatures) -> tuple[DataFrame, int]:
     """(doc, size, indices, values) rows of the feature space of ``fitted``."""
-    index, size = feat.feature_index(fitted.vocab, fitted.categories)
+    index, size = fitted.index
     return feat.sparse_rows(weights, index, size), size
 
 
@@ -101,29 +99,27 @@ def fit_logistic(examples: DataFrame, materialize=None, c: float = C):
     """
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.functions import vector_to_array
-    from pyspark.ml.linalg import VectorUDT
 
-    keep = materialize or (lambda df: df)
     fitted, docs, _ = fit_features(examples, materialize)
     weights = text_features(docs, fitted, ("doc",))
     rows, _ = vectors(weights, fitted)
-    # Vectors are built once, before the data is cached for the solver; a
-    # pandas UDF cannot return the vector type, so this one is row-wise.
-    to_vector = F.udf(_to_vector, VectorUDT())
     weighted = class_weights(docs.select("doc", "id", "label"))
     n = fitted.n_docs
-    # Every solver iteration is one job over these partitions: size them by
-    # rows (never more than the cluster's cores) so that small fits are not
-    # dominated by task overhead and large ones still use every core.
-    parallelism = examples.sparkSession.sparkContext.defaultParallelism
-    partitions = max(1, min(parallelism, -(-n // ROWS_PER_PARTITION)))
-    data = keep(rows.join(weighted, "doc").select(
-        "doc", "id", F.col("label").cast("double").alias("label"), "weight",
-        to_vector("size", "indices", "values").alias("features")).repartition(partitions))
+    # A sparse vector is stored as this struct, so that the solver's input is
+    # written natively and read back as vectors.
+    sparse = F.struct(F.lit(0).cast("byte").alias("type"), "size", "indices", "values")
+    data = rows.join(weighted, "doc").select(
+        "doc", "id", F.col("label").cast("double").alias("label"), "weight", sparse.alias("features"))
+    # Every solver iteration is one job over these partitions: sized by rows, so
+    # that small fits are not dominated by task overhead.
+    data = stored(data.repartition(-(-n // ROWS_PER_PARTITION)), "solver_input",
+                  StructType(data.schema.fields[:-1]).add("features", VectorUDT()))
     lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
                             regParam=1.0 / (c * n), elasticNetParam=0.0, standardization=False,
                             fitIntercept=True, maxIter=MAX_ITER, tol=TOLERANCE, family="binomial")
     model = lr.fit(data)
+    if model.summary.totalIterations >= MAX_ITER:
+        raise RuntimeError(f"the solver did not converge in {MAX_ITER} iterations")
     scored = model.transform(data).select(
         "doc", "id", F.col("label").cast("int").alias("label"),
         vector_to_array("probability")[1].alias("probability"))
@@ -133,12 +129,7 @@ def fit_logistic(examples: DataFrame, materialize=None, c: float = C):
 def model_coefficients(model, fitted: FittedFeatures) -> DataFrame:
     """The fitted weights as a (block, term, weight) table with the bias row."""
     spark = fitted.vocab.sparkSession
-    index, _ = feat.feature_index(fitted.vocab, fitted.categories)
-    coef = model.coefficients.toArray().tolist()
-    weights = spark.createDataFrame(list(enumerate(coef)), "index int, weight double")
+    index, size = fitted.index
+    weights = spark.createDataFrame(pa.table({"index": np.arange(size, dtype=np.int32), "weight": model.coefficients.toArray()}))
     bias = spark.createDataFrame([("bias", "", float(model.intercept))], "block string, term string, weight double")
     return index.join(weights, "index").select("block", "term", "weight").unionByName(bias)
-
-
-def normalized_texts(df: DataFrame) -> DataFrame:
-    return df.withColumn("norm", normalize_text("text"))

@@ -13,7 +13,7 @@ from avisos.operators import examples as ex
 from avisos.operators import features as feat
 from avisos.operators import model as mdl
 from avisos.plans import sql_rules as R
-from avisos.session import ensure_checkpoint_dir, new_run_dir
+from avisos.session import stored as keep_table
 from avisos.sources.tables import read_table
 
 DEFAULT_VERSION = "2.0.0"
@@ -23,9 +23,8 @@ def _stored(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "stored_notifications")
 
 
-def _checkpoint(spark: SparkSession):
-    ensure_checkpoint_dir(spark)
-    return lambda df: df.checkpoint(eager=True)
+def _keep(df: DataFrame) -> DataFrame:
+    return keep_table(df, "learning")
 
 
 def labeled_examples(spark: SparkSession, root: str) -> DataFrame:
@@ -73,7 +72,7 @@ def char_ngrams(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _fitted(spark: SparkSession, root: str):
-    return mdl.fit_features(ex.train_exclude_test(_stored(spark, root)), _checkpoint(spark))
+    return mdl.fit_features(ex.train_exclude_test(_stored(spark, root)), _keep)
 
 
 def doc_freq(spark: SparkSession, root: str) -> DataFrame:
@@ -112,7 +111,7 @@ def feature_vectors(spark: SparkSession, root: str) -> DataFrame:
 def score_linear(spark: SparkSession, root: str, version: str = DEFAULT_VERSION) -> DataFrame:
     """Probability of class 1 of every holdout example under ``version``'s weights."""
     stored = _stored(spark, root)
-    fitted, _, _ = mdl.fit_features(ex.train_exclude_test(stored), _checkpoint(spark))
+    fitted, _, _ = mdl.fit_features(ex.train_exclude_test(stored), _keep)
     coefficients = read_table(spark, root, "model_coefficients").where(F.col("version") == version)
     tests = ex.labeled_examples(stored, "test")
     keyed = feat.number_rows(tests, ["id", "text", "app_name", "label"], "_row")

@@ -1,7 +1,7 @@
 """Prediction jobs: classify notifications and attach transaction fields.
 
-A model is loaded once per job: the weights of one version plus the
-vocabulary fitted on the training examples. Landed rows are scored per
+A trained model is loaded by its run-log entry, with the features it was fitted
+on; of older versions only the weights are kept. Landed rows are scored per
 distinct (text, app_name), so a template repeated across millions of
 notifications is featurised once, and the scores are joined back.
 Blank texts get 'unknown' with confidence 0.0 and are never scored.
@@ -17,29 +17,50 @@ from avisos.functions.scores import DEFAULT_LOWER, DEFAULT_UPPER, FINANCIAL, UNK
 from avisos.functions.text import normalize_text, padded, strip_ws
 from avisos.operators import examples as ex
 from avisos.operators import model as mdl
-from avisos.session import ensure_checkpoint_dir, new_run_dir
+from avisos.operators.registry import registry_resolve
+from avisos.session import new_run_dir, stored as keep_table
 from avisos.sources.tables import read_table
 
 DEFAULT_VERSION = "2.0.0"
 PREDICTION_COLUMNS = ["id", "label", "confidence", "transaction"]
 
 
+def _keep(df: DataFrame) -> DataFrame:
+    return keep_table(df, "predict")
+
+
 def is_blank(text: Column) -> Column:
     return strip_ws(F.coalesce(text, F.lit(""))) == ""
 
 
 def load_model(spark: SparkSession, root: str, version: str = DEFAULT_VERSION):
-    """(fitted features, coefficients of ``version``), materialised once."""
-    ensure_checkpoint_dir(spark)
-    def keep(df: DataFrame) -> DataFrame:
-        return df.checkpoint(eager=True)
-
-    fitted, _, _ = mdl.fit_features(ex.train_exclude_test(read_table(spark, root, "stored_notifications")), keep)
-    coefficients = keep(read_table(spark, root, "model_coefficients").where(F.col("version") == version)
-                        .select("block", "term", "weight"))
+    """(features, coefficients) of a ``version`` of which only the weights are kept:
+    its features are fitted on the training examples again."""
+    fitted, _, _ = mdl.fit_features(ex.train_exclude_test(read_table(spark, root, "stored_notifications")), _keep)
+    coefficients = _keep(read_table(spark, root, "model_coefficients").where(F.col("version") == version)
+                         .select("block", "term", "weight"))
     return fitted, coefficients
 
 
+def load_saved(spark: SparkSession, model_path: str):
+    """(features, coefficients, lower, upper) of a trained model, for :func:`predict`.
+    ``model_path``: as in its run-log entry."""
+    folder = model_path.rpartition("/")[0]
+    run = spark.read.parquet(f"{folder}/model_runs").first()
+    fitted = mdl.FittedFeatures(spark.read.parquet(f"{folder}/vocabulary"), spark.read.parquet(f"{folder}/categories"), run["rows"])
+    coefficients = spark.read.parquet(f"{folder}/coefficients").select("block", "term", "weight")
+    return fitted, coefficients, run["unknown_lower_bound"], run["unknown_upper_bound"]
+
+
+def load_registered(registry: DataFrame, model_key: str = "default", version: str | None = None):
+    """The model that the run log has for ``version``, or the last one registered."""
+    resolved, _ = registry_resolve(registry.where(F.col("model_key") == model_key), version)
+    found = resolved.first()
+    if found is None:
+        raise LookupError(f"no model {model_key} {version or ''} is registered")
+    return load_saved(registry.sparkSession, found["model_path"])
+
+
 def predict(rows: DataFrame, fitted, coefficients: DataFrame, lower: float = DEFAULT_LOWER,
             upper: float = DEFAULT_UPPER) -> DataFrame:
     """Prediction of every row of ``rows`` (id, app_name, text).
@@ -50,20 +71,18 @@ def predict(rows: DataFrame, fitted, coefficients: DataFrame, lower: float = DEF
     check_bounds(lower, upper)
     keys = ("text", "app_name")
     rows = rows.withColumn("app_name", F.coalesce("app_name", F.lit(""))).withColumn("text", F.coalesce("text", F.lit("")))
-    # Distinct texts get a compact key once, on a materialised table (so the
-    # key is stable), and the n-gram tables carry that key instead of texts
-    # of up to thousands of characters.
-    ensure_checkpoint_dir(rows.sparkSession)
-    texts = (rows.where(~is_blank(F.col("text"))).select(*keys).distinct()
-             .withColumn("norm", normalize_text("text"))).checkpoint(eager=True)
-    texts = texts.withColumn("tkey", F.monotonically_increasing_id())
+    # Texts of up to thousands of characters are known by their hash. Blank ones
+    # have none, so however many there are they stay out of the join.
+    rows = rows.withColumn("tkey", F.when(~is_blank(F.col("text")), F.sha2(F.to_json(F.struct(*keys)), 256)))
+    texts = _keep(rows.where("tkey is not null").groupBy("tkey").agg(*[F.any_value(c).alias(c) for c in keys])
+                  .select("tkey", "app_name", normalize_text("text").alias("norm")))
     scored = mdl.linear_probability(texts.select("tkey", "app_name", "norm"), fitted, coefficients, ("tkey",))
     p = F.col("probability")
     label = resolve_label(p, lower, upper)
     per_text = texts.join(scored, "tkey").select(
-        *keys, label.alias("label"), confidence(p).alias("confidence"),
+        "tkey", label.alias("label"), confidence(p).alias("confidence"),
         F.when(label == FINANCIAL, transaction_struct(padded(F.col("norm")))).alias("transaction"))
-    joined = rows.join(per_text, list(keys), "left")
+    joined = rows.join(per_text, "tkey", "left")
     blank = is_blank(F.col("text"))
     return joined.select(
         "id", F.when(blank, F.lit(UNKNOWN)).otherwise(F.col("label")).alias("label"),

@@ -26,7 +26,7 @@ from avisos.operators.sync import STATE_COLUMNS, STORED_COLUMNS, final_state, sy
 from avisos.plans import sql_rules as R
 from avisos.session import new_run_dir, stored as keep_table
 from avisos.sources.stored import stored_ids, valid_feed_rows
-from avisos.sources.tables import read_table
+from avisos.sources.tables import SCHEMAS, empty_table, read_or_empty, read_table, table_path
 
 
 @dataclass
@@ -46,6 +46,7 @@ def run_sync(spark: SparkSession, feed: DataFrame, stored: DataFrame, state: Dat
     out = sync_batches(feed, stored_ids(stored), state, skip_recorded=skip_recorded,
                        materialize=lambda df: keep_table(df, "sync"))
     stored_path = f"{run_dir}/stored"
+    before = read_or_empty(spark, stored_path, STORED_SCHEMA).count()
     state_path = f"{run_dir}/sync_state"
     quarantine_path = f"{run_dir}/quarantine"
 
@@ -56,10 +57,25 @@ def run_sync(spark: SparkSession, feed: DataFrame, stored: DataFrame, state: Dat
     out.quarantine.write.mode("append").parquet(quarantine_path)
     out.state.select(*STATE_COLUMNS).write.mode("append").parquet(state_path)
     run = SyncRun(run_dir, stored_path, state_path, quarantine_path, 0, out.latest)
-    run.written = read_stored(spark, run).count()
+    run.written = read_stored(spark, run).count() - before
     return run
 
 
+def continue_sync(spark: SparkSession, feed: DataFrame, folder: str, stored: DataFrame | None = None,
+                  state: DataFrame | None = None) -> SyncRun:
+    """Sync ``feed`` into the store at ``folder``, going on from the earlier runs there.
+
+    The first run may start from nothing, or from ``stored`` sets and ``state``
+    kept elsewhere; pass these to later runs too. Batches recorded by an earlier run
+    are skipped.
+    """
+    stored = empty_table(spark, "stored_notifications") if stored is None else stored
+    state = empty_table(spark, "sync_state") if state is None else state
+    earlier = read_or_empty(spark, f"{folder}/stored", STORED_SCHEMA)
+    recorded = read_or_empty(spark, f"{folder}/sync_state", STATE_SCHEMA)
+    return run_sync(spark, feed, _with_rows(stored, earlier), state.select(*STATE_COLUMNS).unionByName(recorded), folder)
+
+
 STORED_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()), T.StructField("id", T.LongType()),
     T.StructField("app_name", T.StringType()), T.StructField("text", T.StringType()),
@@ -93,8 +109,9 @@ def read_state(spark: SparkSession, run: SyncRun) -> DataFrame:
 
 
 def _inputs(spark: SparkSession, root: str):
-    return (read_table(spark, root, "feed_records"), read_table(spark, root, "stored_notifications"),
-            read_table(spark, root, "sync_state"))
+    """Landed rows, stored sets and state; the last two are empty before the first run."""
+    return (read_table(spark, root, "feed_records"), *[read_or_empty(spark, table_path(root, name), SCHEMAS[name])
+                                                       for name in ("stored_notifications", "sync_state")])
 
 
 def sync_feeds(spark: SparkSession, root: str) -> DataFrame:
@@ -139,7 +156,12 @@ def sync_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _stored_after(spark: SparkSession, stored: DataFrame, run: SyncRun) -> DataFrame:
-    appended = read_stored(spark, run).select(
+    return _with_rows(stored, read_stored(spark, run))
+
+
+def _with_rows(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """The stored sets with the ``rows`` of sync runs."""
+    appended = rows.select(
         "dataset", "split", F.col("id").cast("string").alias("id"), "app_name", "text",
         F.when(F.col("is_financial_transaction").isNull(), F.lit(""))
         .when(F.col("is_financial_transaction"), F.lit("true")).otherwise(F.lit("false"))

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def build_session(app_name: str = "avisos", master: str | None = None,
@@ -65,18 +66,12 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/avisos/{job}/{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point ``DataFrame.checkpoint`` at the shared folder and return it."""
-    path = shared_dir(spark)
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(f"{path}/checkpoints")
-    return path
-
-
-def stored(df: DataFrame, job: str) -> DataFrame:
+def stored(df: DataFrame, job: str, schema: StructType | None = None) -> DataFrame:
     """``df`` written as Parquet to a fresh folder below the shared one and read
-    back: computed once, safe from lost executors, and of a size Spark knows."""
+    back: computed once, safe from lost executors, and of a size Spark knows.
+
+    ``schema`` names the types to read back, if not those of ``df``.
+    """
     path = f"{new_run_dir(df.sparkSession, job)}/table"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(schema or df.schema).parquet(path)

@@ -2,9 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from functools import reduce
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from avisos.functions.records import empty_if_null, id_status, parse_id
+from avisos.sources.tables import SCHEMAS, empty_table
+
+# The file of each dataset, in the folders raw and test.
+CSV_FILES = {"financial": "is_transactions_notifications.csv", "not_financial": "is_not_financial_transaction.csv",
+             "not_classified": "not_classified.csv"}
+
+
+def read_csv_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """Sets kept as CSV files ``<folder>/<raw or test>/<file>``, in the schema of
+    stored_notifications. Files that are not there count as empty."""
+    sets = [empty_table(spark, "stored_notifications")]
+    for split in ("raw", "test"):
+        for dataset, name in CSV_FILES.items():
+            try:
+                rows = spark.read.csv(f"{folder}/{split}/{name}", "id string, app_name string, text string, is_financial_transaction string",
+                                      header=True, multiLine=True, escape='"')
+            except AnalysisException as err:
+                if err.getCondition() != "PATH_NOT_FOUND":
+                    raise
+                continue
+            sets.append(rows.select(F.lit(dataset).alias("dataset"), F.lit(split).alias("split"), "*",
+                                    F.lit(None).cast(SCHEMAS["stored_notifications"]["written_at"].dataType).alias("written_at")))
+    return reduce(DataFrame.union, sets)
 
 
 def validate_stored_ids(stored: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ import pytest
 from avisos.operators.sync import sync_batches
 from avisos.plans import streams
 from avisos.plans.reports import spend_by_app_of
-from avisos.plans.sync import read_state, read_stored, run_sync, summarize
+from avisos.plans.sync import continue_sync, read_state, read_stored, run_sync, summarize
 from avisos.session import new_run_dir
+from avisos.sources.stored import read_csv_sets
 from avisos.sources.tables import SCHEMAS, empty_table
 from avisos.streaming.feeds import landed_stream
 
@@ -73,3 +74,19 @@ def test_huge_amounts_do_not_stop_the_report(spark):
     rows = [("app", "expense", "true", 1e20), ("app", "expense", "true", 2.5), ("b", "income", "true", 0.1), ("b", "income", "true", 0.2)]
     facts = spark.createDataFrame([(*r, NOW) for r in rows], "app_name string, direction string, is_completed string, value double, fetched_at timestamp")
     assert {r.app_name: (r.n, r.total and float(r.total)) for r in spend_by_app_of(facts).collect()} == {"app": (2, None), "b": (2, 0.3)}
+
+
+def test_a_store_starts_empty_and_goes_on(spark, tmp_path):
+    feed = feed_of(spark, *[(1, "financial", 1, k, str(10 + k), "") for k in range(5)])
+    assert continue_sync(spark, feed, str(tmp_path / "store")).written == 5
+    assert continue_sync(spark, feed, str(tmp_path / "store")).written == 0
+    more = feed.union(feed_of(spark, (2, "financial", 1, 0, "14", ""), (2, "financial", 1, 1, "15", "")))
+    assert continue_sync(spark, more, str(tmp_path / "store")).written == 1
+
+
+def test_sets_kept_as_csv(spark, tmp_path):
+    (tmp_path / "test").mkdir()
+    (tmp_path / "test" / "not_classified.csv").write_text('id,app_name,text,is_financial_transaction\n5,app,"two ""quoted""\nlines, one text",\n', encoding="utf-8")
+    rows = read_csv_sets(spark, str(tmp_path))
+    assert rows.schema == SCHEMAS["stored_notifications"]
+    assert [tuple(r) for r in rows.collect()] == [("not_classified", "test", "5", "app", 'two "quoted"\nlines, one text', None, None)]
