@@ -3,11 +3,12 @@
 Entries are normalised like the texts; an entry counts once per text when it
 occurs as a substring of the space-padded normalised text.
 
-An entry is filed under its first characters (three, or all if it has fewer).
-Each place of a text gives the piece that starts there, as long as the longest
-entry; it is joined to the entries filed under its own first characters and
-compared. So work grows with the length of the texts, not with the dictionary,
-and no row carries a whole text.
+A dictionary of a checked small size is sent to all tasks, which look for each
+entry in each text. Entries of a larger one are filed under their first characters
+(three, or all if they have fewer). Each place of a text gives the piece that starts
+there, as long as the longest entry; it is joined to the entries filed under its own
+first characters and compared. So work grows with the length of the texts, not with
+the dictionary, and no row carries a whole text.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from avisos.functions.text import normalize_text, padded
 from avisos.session import stored
 
 FILED_CHARS = 3
+BROADCAST_ENTRIES = 1_000  # entries sent to all tasks at most
 
 
 def dictionary_entries(weights: DataFrame) -> DataFrame:
@@ -28,17 +30,23 @@ def dictionary_entries(weights: DataFrame) -> DataFrame:
             .agg(F.max("weight").cast("bigint").alias("weight")))
 
 
-def keyword_join(texts: DataFrame, weights: DataFrame) -> DataFrame:
+def _found_by_place(texts: DataFrame, entries: DataFrame) -> DataFrame:
+    """(row, id, dictionary, keyword, weight) for every place where an entry occurs."""
+    sizes = entries.agg(F.max(F.length("keyword")).alias("longest"), F.collect_set(F.length("filed")).alias("filed")).first()
+    pieces = F.transform(F.sequence(F.lit(1), F.length("t")), lambda i: F.substring("t", i, F.lit(sizes["longest"])))
+    filed = F.array_distinct(F.array(*[F.substring("piece", 1, n) for n in sorted(sizes["filed"])]))
+    return (texts.select("row", "id", F.explode(pieces).alias("piece")).select("*", F.explode(filed).alias("filed"))
+            .join(entries, "filed").where(F.col("piece").startswith(F.col("keyword")))
+            .select("row", "id", "dictionary", "keyword", "weight").distinct())
+
+
+def keyword_join(texts: DataFrame, weights: DataFrame, broadcast_entries: int = BROADCAST_ENTRIES) -> DataFrame:
     """(row, id, dictionary, score, hits) for every text row (``row`` unique,
     ``id``, ``text``) and dictionary with at least one occurring entry."""
     entries = stored(dictionary_entries(weights).withColumn("filed", F.substring("keyword", 1, FILED_CHARS)), "keywords")
-    sizes = entries.agg(F.max(F.length("keyword")).alias("longest"), F.collect_set(F.length("filed")).alias("filed")).first()
-    places = (texts.select("row", "id", padded(normalize_text("text")).alias("t"))
-              .select("row", "id", F.explode(F.transform(F.sequence(F.lit(1), F.length("t")),
-                                                         lambda i: F.substring("t", i, F.lit(sizes["longest"] or 0)))).alias("piece")))
-    filed = F.array(*[F.substring("piece", 1, n) for n in sorted(sizes["filed"])]).cast("array<string>")
-    found = (places.select("*", F.explode(F.array_distinct(filed)).alias("filed")).join(entries, "filed")
-             .where(F.col("piece").startswith(F.col("keyword"))))
-    hits = found.groupBy("row", "id", "dictionary").agg(F.collect_set(F.struct("keyword", "weight")).alias("entries"))
-    score = F.aggregate("entries", F.lit(0).cast("bigint"), lambda total, entry: total + entry["weight"])
-    return hits.select("row", "id", "dictionary", score.alias("score"), F.size("entries").cast("bigint").alias("hits"))
+    texts = texts.select("row", "id", padded(normalize_text("text")).alias("t"))
+    if entries.count() > broadcast_entries:
+        found = _found_by_place(texts, entries)
+    else:
+        found = texts.join(F.broadcast(entries), F.col("t").contains(F.col("keyword")))
+    return found.groupBy("row", "id", "dictionary").agg(F.sum("weight").alias("score"), F.count("*").alias("hits"))
