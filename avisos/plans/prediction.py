@@ -63,7 +63,8 @@ def load_registered(registry: DataFrame, model_key: str = "default", version: st
 
 def predict(rows: DataFrame, fitted, coefficients: DataFrame, lower: float = DEFAULT_LOWER,
             upper: float = DEFAULT_UPPER) -> DataFrame:
-    """Prediction of every row of ``rows`` (id, app_name, text).
+    """Prediction of every row of ``rows`` (id, app_name, text): id, label, confidence,
+    transaction and probability.
 
     Normalisation, scoring and extraction run once per distinct non-blank
     (text, app_name); rows get their result by an equi-join.
@@ -80,17 +81,17 @@ def predict(rows: DataFrame, fitted, coefficients: DataFrame, lower: float = DEF
     p = F.col("probability")
     label = resolve_label(p, lower, upper)
     per_text = texts.join(scored, "tkey").select(
-        "tkey", label.alias("label"), confidence(p).alias("confidence"),
+        "tkey", "probability", label.alias("label"), confidence(p).alias("confidence"),
         F.when(label == FINANCIAL, transaction_struct(padded(F.col("norm")))).alias("transaction"))
     joined = rows.join(per_text, "tkey", "left")
     blank = is_blank(F.col("text"))
     return joined.select(
         "id", F.when(blank, F.lit(UNKNOWN)).otherwise(F.col("label")).alias("label"),
         F.when(blank, F.lit(0.0)).otherwise(F.col("confidence")).alias("confidence"),
-        F.when(blank, F.lit(None)).otherwise(F.col("transaction")).cast(TRANSACTION_TYPE).alias("transaction"))
+        F.when(blank, F.lit(None)).otherwise(F.col("transaction")).cast(TRANSACTION_TYPE).alias("transaction"), "probability")
 
 
-def _valid_feed(spark: SparkSession, root: str) -> DataFrame:
+def valid_feed(spark: SparkSession, root: str) -> DataFrame:
     feed = read_table(spark, root, "feed_records")
     return feed.select(parse_id("id").alias("id"), "app_name", "text").where(F.col("id").isNotNull())
 
@@ -99,7 +100,7 @@ def predict_notifications(spark: SparkSession, root: str, version: str = DEFAULT
     """Scored table of every landed row with a valid id, written and read back."""
     fitted, coefficients = load_model(spark, root, version)
     path = f"{new_run_dir(spark, 'predict')}/predictions"
-    predict(_valid_feed(spark, root), fitted, coefficients).write.mode("append").parquet(path)
+    predict(valid_feed(spark, root), fitted, coefficients).write.mode("append").parquet(path)
     return spark.read.parquet(path).select(*PREDICTION_COLUMNS)
 
 

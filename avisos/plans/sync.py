@@ -66,11 +66,14 @@ def continue_sync(spark: SparkSession, feed: DataFrame, folder: str, stored: Dat
     """Sync ``feed`` into the store at ``folder``, going on from the earlier runs there.
 
     The first run may start from nothing, or from ``stored`` sets and ``state``
-    kept elsewhere; pass these to later runs too. Batches recorded by an earlier run
-    are skipped.
+    kept elsewhere; pass these to later runs too. Sets imported into the store (see
+    :mod:`avisos.plans.store`) count as stored. Batches recorded by an earlier run are
+    skipped.
     """
     stored = empty_table(spark, "stored_notifications") if stored is None else stored
     state = empty_table(spark, "sync_state") if state is None else state
+    imported = read_or_empty(spark, f"{folder}/imported", IMPORTED_SCHEMA)
+    stored = stored.unionByName(imported.withColumn("id", F.col("id").cast("string")), allowMissingColumns=True)
     earlier = read_or_empty(spark, f"{folder}/stored", STORED_SCHEMA)
     recorded = read_or_empty(spark, f"{folder}/sync_state", STATE_SCHEMA)
     return run_sync(spark, feed, _with_rows(stored, earlier), state.select(*STATE_COLUMNS).unionByName(recorded), folder)
@@ -82,6 +85,11 @@ STORED_SCHEMA = T.StructType([
     T.StructField("is_financial_transaction", T.BooleanType()),
     T.StructField("dataset", T.StringType()), T.StructField("split", T.StringType()),
 ])
+IMPORTED_SCHEMA = T.StructType([
+    T.StructField("dataset", T.StringType()), T.StructField("split", T.StringType()), T.StructField("id", T.LongType()),
+    T.StructField("app_name", T.StringType()), T.StructField("text", T.StringType()),
+    T.StructField("is_financial_transaction", T.StringType()),
+])
 STATE_SCHEMA = T.StructType([
     T.StructField("dataset", T.StringType()), T.StructField("batch_id", T.LongType()),
     T.StructField("highest_synced_id", T.LongType()), T.StructField("terminal_page_last_id", T.LongType()),

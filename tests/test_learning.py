@@ -9,6 +9,7 @@ from avisos.operators import features as feat
 from avisos.operators import model as mdl
 from avisos.operators.keywords import keyword_join
 from avisos.plans.prediction import load_registered, predict, prediction_json
+from avisos.plans.trained import evaluate_registered
 from avisos.plans.training import train_each_app, train_on, validate, _keep
 from avisos.session import new_run_dir
 from avisos.sources.tables import SCHEMAS, empty_table
@@ -69,6 +70,20 @@ def test_prediction(spark, trained):
     assert prediction_json(found.where("id = 2")).first().json == '{"label":"unknown","confidence":0.0,"transaction":null}'
 
 
+def test_saved_model_is_evaluated_on_the_holdout(spark, trained):
+    # Two right, one wrong, and a repeated row that counts again.
+    rows = [(50, PAID[0], "banco", 1), (50, PAID[0], "banco", 1), (51, OTHER[0], "", 0), (52, OTHER[1], "", 1)]
+    holdout = spark.createDataFrame(rows, "id long, text string, app_name string, label int")
+    folder = new_run_dir(spark, "test")
+    report = evaluate_registered(trained.registry_entry, holdout, folder).first()
+    assert (report.version, report.rows, report.positives, report.negatives) == ("3.0.0", 4, 3, 1)
+    assert (report.accuracy, report.precision, report.recall, report.f1) == (0.75, 1.0, 0.6667, 0.8)
+    assert report.n_financial + report.n_not_financial + report.n_unknown == 4
+    assert spark.read.parquet(f"{folder}/registry").first().evaluation_path == f"{folder}/report"
+    with pytest.raises(RuntimeError):
+        evaluate_registered(trained.registry_entry, holdout.where("label = 1"), new_run_dir(spark, "test"))
+
+
 def test_no_validation_without_enough_rows(examples, trained):
     none = validate(examples.where("id in (0, 10)"), _keep)
     assert none.count() == 0 and none.columns == trained.validation.columns

@@ -7,6 +7,7 @@ import pytest
 from avisos.operators.sync import sync_batches
 from avisos.plans import streams
 from avisos.plans.reports import spend_by_app_of
+from avisos.plans.store import import_csv, sync_by_batch
 from avisos.plans.sync import continue_sync, read_state, read_stored, run_sync, summarize
 from avisos.session import new_run_dir
 from avisos.sources.stored import read_csv_sets
@@ -90,3 +91,25 @@ def test_sets_kept_as_csv(spark, tmp_path):
     rows = read_csv_sets(spark, str(tmp_path))
     assert rows.schema == SCHEMAS["stored_notifications"]
     assert [tuple(r) for r in rows.collect()] == [("not_classified", "test", "5", "app", 'two "quoted"\nlines, one text', None, None)]
+
+
+def test_one_run_per_batch(spark, tmp_path):
+    feed = feed_of(spark, *[(1, "financial", 1, k, str(10 + k), "") for k in range(4)], (1, "not_classified", 1, 0, "7", ""),
+                   (3, "financial", 1, 0, "12", "late"), (3, "financial", 1, 1, "20", ""))
+    runs = sync_by_batch(spark, feed, str(tmp_path / "store")).collect()
+    # 4 rows: 0.8, none held out. One more: 1.0, so it is. The feed of not-financial rows stays at the start.
+    assert sorted((*r[:5], round(r[5], 9)) for r in runs) == [
+        (1, "financial", 4, 0, 13, 0.8), (1, "not_classified", 1, 0, 7, 0.0), (1, "not_financial", 0, 0, 0, 0.0),
+        (3, "financial", 0, 1, 20, 0.0), (3, "not_classified", 0, 0, 7, 0.0), (3, "not_financial", 0, 0, 0, 0.0)]
+    assert continue_sync(spark, feed.where("batch_id = 1"), str(tmp_path / "store")).written == 0
+    assert sync_by_batch(spark, feed.limit(0), str(tmp_path / "none")).count() == 0
+
+
+def test_imported_sets_count_as_stored(spark, tmp_path):
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw" / "is_transactions_notifications.csv").write_text("id,app_name,text,is_financial_transaction\n5,app,  a \\ b ,true\n5,,,\nx,app,bad,true\n", encoding="utf-8")
+    store = str(tmp_path / "store")
+    rows = import_csv(spark, str(tmp_path), store)
+    assert sorted(tuple(r)[2:] for r in rows.collect()) == [(5, "", "", ""), (5, "app", "  a \\ b ", "true")]
+    assert [(r.raw_id, r.status) for r in spark.read.parquet(f"{store}/import_rejects").collect()] == [("x", "invalid")]
+    assert continue_sync(spark, feed_of(spark, (1, "financial", 1, 0, "5", ""), (1, "financial", 1, 1, "6", "")), store).written == 1
