@@ -9,7 +9,7 @@ from avisos.operators import features as feat
 from avisos.operators import model as mdl
 from avisos.operators.keywords import keyword_join
 from avisos.plans.prediction import load_registered, predict, prediction_json
-from avisos.plans.trained import evaluate_registered
+from avisos.plans.trained import evaluate_registered, evaluate_trained, predict_with_trained
 from avisos.plans.training import train_each_app, train_on, validate, _keep
 from avisos.session import new_run_dir
 from avisos.sources.tables import SCHEMAS, empty_table
@@ -84,6 +84,20 @@ def test_saved_model_is_evaluated_on_the_holdout(spark, trained):
         evaluate_registered(trained.registry_entry, holdout.where("label = 1"), new_run_dir(spark, "test"))
 
 
+def test_jobs_that_train_and_use_the_saved_model(spark, tmp_path):
+    stored = [(dataset, "raw", str(100 * n + k), "", text, "", NOW) for n, (dataset, texts) in enumerate((("financial", PAID), ("not_financial", OTHER)))
+              for k, text in enumerate(texts)]
+    stored += [("financial", "test", "500", "", PAID[0] + " R$ 1,00", "", NOW), ("not_financial", "test", "501", "", OTHER[0], "", NOW)]
+    spark.createDataFrame(stored, SCHEMAS["stored_notifications"]).write.parquet(str(tmp_path / "stored_notifications.parquet"))
+    feed = [(1, "financial", 1, k, i, "", text, None, NOW) for k, (i, text) in enumerate([("1", PAID[1]), ("1", PAID[1]), ("2", " "), ("x", PAID[1])])]
+    spark.createDataFrame(feed, SCHEMAS["feed_records"]).write.parquet(str(tmp_path / "feed_records.parquet"))
+    found = sorted(predict_with_trained(spark, str(tmp_path)).collect(), key=lambda r: r.id)
+    assert [(r.id, r.label == UNKNOWN and r.probability is None) for r in found] == [(1, False), (1, False), (2, True)]
+    assert found[0] == found[1] and found[0].probability > 0.5
+    report = evaluate_trained(spark, str(tmp_path)).first()
+    assert (report.rows, report.positives, report.accuracy) == (2, 1, 1.0)
+
+
 def test_no_validation_without_enough_rows(examples, trained):
     none = validate(examples.where("id in (0, 10)"), _keep)
     assert none.count() == 0 and none.columns == trained.validation.columns
