@@ -4,7 +4,8 @@ An exact set-similarity join over the five-word shingles of lines. The shingles
 of a line are ordered from rare to frequent. Two lines that are similar enough
 must share one of their first shingles (prefix filter), have similar sizes
 (length filter) and enough shingles left after the shared one (positional
-filter). The pairs that remain are confirmed by their Jaccard similarity.
+filter). The pairs that remain are confirmed by their Jaccard similarity. A line of fewer than five words can only
+equal another, which the hash of its words tells.
 
 Frequencies come from a table of fixed size that counts shingles by the last bits
 of their hash. It only has to order them alike everywhere, so the result is exact
@@ -24,7 +25,7 @@ from avisos.llm.columns import unused
 from avisos.llm.words import Words, hash_runs, hash_words, mix, split_words
 from avisos.session import stored
 
-SHINGLE = 5  # shorter lines are left alone
+SHINGLE = 5  # shorter lines match only equal ones
 SIMILARITY = 0.8
 COUNT_BITS = 16
 WANTED_BITS = 22
@@ -33,10 +34,11 @@ _LINE_POWERS = np.cumprod(np.full(1 << 16, 0x9E3779B97F4A7C15, np.uint64))
 
 
 class Lines:
-    """Lines of at least ``SHINGLE`` words of a chunk of documents.
+    """Lines with words of a chunk of documents.
 
     ``row``, ``number``: document and line number in it; ``key``: hash of its
-    words; ``codes``/``line``: shingles, and the index of the line of each.
+    words; ``codes``/``line``: shingles, and the index of the line of each. Lines
+    of fewer than ``SHINGLE`` words have no shingles.
     """
 
     def __init__(self, words: Words) -> None:
@@ -48,15 +50,14 @@ class Lines:
         place = np.arange(len(hashes)) - np.repeat(first, size)
         keys = mix(np.add.reduceat(hashes * _LINE_POWERS[place % len(_LINE_POWERS)] + (place // len(_LINE_POWERS)).astype(np.uint64),
                                    first)) if len(first) else np.zeros(0, np.uint64)
-        long = size >= SHINGLE
-        at = of_word[first[long]]
+        at = of_word[first]
         self.row = np.searchsorted(words.doc_end, breaks[at], "right")
         begin = np.searchsorted(breaks, np.concatenate(([0], words.doc_end[:-1])))
         self.number = at - begin[self.row]
-        self.key = keys[long]
+        self.key = keys
         whole = np.flatnonzero(np.repeat(size, size) - place >= SHINGLE)
         self.codes = hash_runs(hashes, SHINGLE)[whole]
-        self.line = np.repeat(np.arange(long.sum()), size[long] - SHINGLE + 1)
+        self.line = np.repeat(np.arange(len(size)), np.maximum(size - SHINGLE + 1, 0))
 
     def ordered(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Line and code of the distinct shingles, rare ones first, and where each line begins."""
@@ -211,8 +212,8 @@ def dedup_lines(docs: DataFrame, removed: str | None = None) -> DataFrame:
     """``docs`` without the lines that match a line before them, in the order of
     doc_id and line; ``removed`` names a further column for their number.
 
-    A line of at least five words is removed if an earlier one has the same words,
-    or shares 0.8 or more of their five-word shingles. Lines end at a line feed.
+    A line is removed if an earlier one has the same words, or shares 0.8 or more
+    of their five-word shingles. Lines end at a line feed; those without words stay.
     Rows with the same doc_id are one document, so repeated rows lose the same
     lines; rows without a doc_id come last, as one document. Null and empty texts
     stay as they are, and no document is dropped.

@@ -94,14 +94,14 @@ def test_lines_equal_brute_force(spark):
         kept = []
         for line in (text or "").split("\n"):
             words = line.split()
-            own = {tuple(words[k:k + 5]) for k in range(len(words) - 4)}
+            own = {tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
             if not own or not any(len(own & x) >= 0.8 * len(own | x) for x in seen):
                 kept.append(line)
             seen += [own] if own else []
         expected[doc] = None if text is None else "\n".join(kept)
     found = {r.doc_id: r.text for r in line_dedup.dedup_lines(docs, "lines").collect()}
     assert found == expected
-    assert found[1] == "short line\n"
+    assert found[1] == ""
 
 
 def test_lines_of_an_empty_table_and_clashing_names(spark):
