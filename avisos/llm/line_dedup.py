@@ -15,11 +15,12 @@ whatever shares a count.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from avisos.llm.columns import unused
 from avisos.llm.words import Words, hash_runs, hash_words, mix, split_words
@@ -29,6 +30,7 @@ SHINGLE = 5  # shorter lines match only equal ones
 SIMILARITY = 0.8
 COUNT_BITS = 16
 WANTED_BITS = 22
+BLOCK_LINES = 4_000  # lines of a group compared in one task; larger groups are dealt to blocks
 
 _LINE_POWERS = np.cumprod(np.full(1 << 16, 0x9E3779B97F4A7C15, np.uint64))
 
@@ -148,48 +150,99 @@ def find_sets(texts: DataFrame, keys: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(run, "key long, shingles array<int>").join(keys, "key", "left_semi").dropDuplicates(["key"])
 
 
-def _later_matches(lines: list[tuple]) -> Iterator[int]:
-    """Keys of lines (key, size, at, shingles), in order, that match an earlier one."""
+def _later_matches(lines: list[tuple]) -> Iterator[tuple[int, bool]]:
+    """(key, whether it matches an earlier line) of the lines (key, size, at, asks,
+    shingles), in order, that ask."""
     earlier: list[tuple] = []  # those that matched none first, as most later lines match one of them
     matched: list[tuple] = []
-    for key, size, at, shingles in lines:
-        own = set(shingles)
-        for _, other_size, other_at, other in (*earlier, *matched):
+    for key, size, at, asks, shingles in lines:
+        own, found = set(shingles), False
+        for other_size, other_at, other in chain(earlier, matched) if asks else ():
             need = SIMILARITY / (1 + SIMILARITY) * (size + other_size) - 1e-9
-            if min(size, other_size) < SIMILARITY * max(size, other_size) - 1e-9 or 1 + min(size - at, other_size - other_at) - 1 < need:
+            if min(size, other_size) < SIMILARITY * max(size, other_size) - 1e-9 or min(size - at, other_size - other_at) < need:
                 continue
             if len(own & other) >= need:
-                yield key
-                matched.append((key, size, at, own))
+                found = True
                 break
-        else:
-            earlier.append((key, size, at, own))
+        (matched if found else earlier).append((size, at, own))
+        if asks:
+            yield key, found
+
+
+def compare_lines(rows: DataFrame, *cell: str) -> DataFrame:
+    """(*cell, key, found) of the lines that ask: whether one before them in their cell is similar.
+
+    ``rows``: the columns of ``cell``, first, key, size, at, asks and shingles.
+    """
+    dealt = (rows.select(*cell, "first", "key", "size", "at", "asks", "shingles")
+             .repartition(*cell).sortWithinPartitions(*cell, "first", "key").drop("first"))
+    schema = ", ".join(f"{c} long" for c in cell) + ", key long, found boolean"
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        lines, current = [], None
+        names = [*cell, "key", "found"]
+        for batch in batches:
+            done: list[tuple] = []
+            for at, *line in zip(zip(*[batch[c] for c in cell]), *[batch[c] for c in ("key", "size", "at", "asks", "shingles")]):
+                if at != current:
+                    done += [(*current, *x) for x in _later_matches(lines)] if lines else []
+                    lines, current = [], at
+                lines.append(line)
+            yield pd.DataFrame(done, columns=names)
+        yield pd.DataFrame([(*current, *x) for x in _later_matches(lines)] if lines else [], columns=names)
+
+    return dealt.mapInPandas(run, schema)
+
+
+def _blocks(lines: str) -> Column:
+    return F.ceil(F.col(lines) / BLOCK_LINES).cast("long")
+
+
+def _every(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+
+
+def compare_blocks(rows: DataFrame) -> DataFrame:
+    """Keys of similar lines in groups too large for one task.
+
+    ``rows``: group, blocks (of the group), first, key, size, at, shingles. Lines are
+    first compared within their block. Those that match there are settled, as are
+    nearly all variants of one line. The others go to each block in turn, in parts
+    of bounded size.
+    """
+    rows = stored(rows.withColumns({"block": F.pmod(F.xxhash64("key"), "blocks"), "asks": F.lit(True)}), "line-dedup")
+    near = stored(compare_lines(rows, "group", "block"), "line-dedup")
+    left = near.where("not found").select("group", "key")
+    parts = left.groupBy("group").agg(F.count("*").alias("n")).select("group", _blocks("n").alias("parts"))
+    part = F.pmod(F.xxhash64("key", F.lit(1)), "parts")
+    asking = (rows.join(left, ["group", "key"], "left_semi").join(parts, "group").withColumn("part", part)
+              .withColumn("own", F.col("block")).drop("block").withColumn("block", _every("blocks")).where("block <> own"))
+    asked = rows.join(parts, "group").withColumn("part", _every("parts")).withColumn("asks", F.lit(False))
+    columns = ["group", "block", "part", "first", "key", "size", "at", "asks", "shingles"]
+    far = compare_lines(asking.select(columns).union(asked.select(columns)), "group", "block", "part")
+    return near.where("found").select("key").union(far.where("found").select("key"))
 
 
 def similar_lines(posts: DataFrame, firsts: DataFrame, texts: DataFrame) -> DataFrame:
     """Keys of lines that are similar, but not equal, to an earlier line."""
     same = "over (partition by shingle)"
-    shared = posts.select("key", "size", "at", F.expr(f"min(key) {same}").alias("low"), F.expr(f"max(key) {same}").alias("high"),
-                          F.expr(f"bit_xor(xxhash64(key)) {same}").alias("group")).where("low <> high")
+    # Each task gives the lines it has. A line counts once, or it would cancel itself out of the group's name.
+    once = posts.repartition("shingle").dropDuplicates(["shingle", "key"])
+    shared = once.select("key", "size", "at", F.expr(f"min(key) {same}").alias("low"), F.expr(f"max(key) {same}").alias("high"),
+                         F.expr(f"bit_xor(xxhash64(key)) {same}").alias("group")).where("low <> high")
     # Similar lines share many shingles. Shingles with the same lines are one group.
     groups = stored(shared.groupBy("group", "key").agg(F.min("at").alias("at"), F.max("size").alias("size")), "line-dedup")
-    sets = find_sets(texts, groups.select("key").distinct())
-    rows = (groups.join(sets, "key").join(firsts, "key").select("group", "first", "key", "size", "at", "shingles")
-            .repartition("group").sortWithinPartitions("group", "first", "key"))
+    large = stored(groups.groupBy("group").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK_LINES)
+                   .select("group", _blocks("n").alias("blocks")), "line-dedup")
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        lines, group = [], None
-        for batch in batches:
-            found: list[int] = []
-            for row in zip(batch["group"], batch["key"], batch["size"], batch["at"], batch["shingles"]):
-                if row[0] != group:
-                    found += _later_matches(lines)
-                    lines, group = [], row[0]
-                lines.append(row[1:])
-            yield pd.DataFrame({"key": found}, dtype="int64")
-        yield pd.DataFrame({"key": list(_later_matches(lines))}, dtype="int64")
-
-    return rows.drop("first").mapInPandas(run, "key long").distinct()
+    def with_sets(groups: DataFrame) -> DataFrame:
+        return groups.join(find_sets(texts, groups.select("key").distinct()), "key").join(firsts, "key")
+
+    if large.isEmpty():
+        return compare_lines(with_sets(groups).withColumn("asks", F.lit(True)), "group").where("found").select("key").distinct()
+    small = with_sets(groups.join(large, "group", "left_anti")).withColumn("asks", F.lit(True))
+    return (compare_lines(small, "group").where("found").select("key")
+            .union(compare_blocks(with_sets(groups.join(large, "group")))).distinct())
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:

@@ -104,6 +104,39 @@ def test_lines_equal_brute_force(spark):
     assert found[1] == ""
 
 
+@pytest.fixture
+def largest_cells(monkeypatch):
+    """The number of lines in the largest cell of each comparison of lines."""
+    found, compare = [], line_dedup.compare_lines
+
+    def counted(rows, *cell):
+        found.append(max([r["count"] for r in rows.groupBy(*cell).count().collect()], default=0))
+        return compare(rows, *cell)
+
+    monkeypatch.setattr(line_dedup, "compare_lines", counted)
+    return found
+
+
+def test_large_groups_of_lines_are_compared_in_blocks(spark, monkeypatch, largest_cells):
+    monkeypatch.setattr(line_dedup, "BLOCK_LINES", 8)
+    start, rng = made_up_text(7, 9), random.Random(4)
+    lines = [f"{start} {made_up_text(8, 30)} {k}" for k in range(40)]  # variants of one line
+    lines += [f"{start} {made_up_text(200 + k // 2, 8)} {k}" for k in range(60)]  # pairs that share their start with all
+    rng.shuffle(lines)
+    sets = [{tuple(x.split()[k:k + 5]) for k in range(len(x.split()) - 4)} for x in lines]
+    expected = {k for k, own in enumerate(sets) if any(len(own & x) >= 0.8 * len(own | x) for x in sets[:k])}
+    docs = spark.createDataFrame([*enumerate(lines)], DOCS)
+    assert {r.doc_id for r in line_dedup.dedup_lines(docs).where("text = ''").collect()} == expected
+    assert len(largest_cells) == 3 and max(largest_cells) <= 40
+
+
+def test_lines_repeated_in_several_tasks_stay_in_their_groups(spark, largest_cells):
+    pairs = [f"{made_up_text(k, 30)} {end}" for k in range(10) for end in ("one", "two")]
+    docs = spark.createDataFrame([(k, "\n".join(pairs)) for k in range(2)], DOCS).repartitionByRange(2, "doc_id")
+    assert line_dedup.dedup_lines(docs, "lines").agg({"lines": "sum"}).first()[0] == 30
+    assert largest_cells == [2]
+
+
 def test_lines_of_an_empty_table_and_clashing_names(spark):
     docs = spark.createDataFrame([(1, "a b c d e\na b c d e", 7)], "doc_id long, text string, lines int")
     assert [tuple(r) for r in line_dedup.dedup_lines(docs).collect()] == [(1, "a b c d e", 7)]
