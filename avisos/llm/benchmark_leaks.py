@@ -1,6 +1,7 @@
 """Documents that hold benchmark items, exactly or slightly changed.
 
-Windows as long as an item slide over the documents. A window and an item are
+Windows as long as an item slide over the documents; a document shorter than the
+item is one window. A window and an item are
 compared by SimHash fingerprints of their five-word shingles: items are filed
 under each byte-sized block of their fingerprint and under the values near it,
 so that every fingerprint within the search radius shares a block. What is found
@@ -123,7 +124,11 @@ def build_index(rows: list[tuple[int, str]]) -> BenchmarkIndex:
 
 
 def _search(codes: np.ndarray, hits: list[int], size: int, index: ItemIndex) -> Iterator[tuple[int, int, float]]:
-    """(first shingle, item, similarity) of each matching window of ``size`` shingles that holds a hit."""
+    """(first shingle, item, similarity) of each matching window of ``size`` shingles that holds a hit.
+    A text of fewer shingles is one window."""
+    if len(codes) < SIMILARITY * size:
+        return  # too short to be similar
+    size = min(size, len(codes))
     starts = np.unique((np.array(hits)[:, None] - np.arange(size)[None]).ravel())
     starts = starts[(starts >= 0) & (starts + size <= len(codes))]
     for part in np.split(starts, np.flatnonzero(np.diff(starts) > size) + 1):

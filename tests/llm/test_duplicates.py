@@ -158,6 +158,15 @@ def test_leaks_equal_brute_force(spark):
     assert benchmark_leaks.find_leaks(docs, table.limit(0)).count() == 0
 
 
+def test_a_document_shorter_than_the_item_is_a_leak(spark):
+    words = made_up_text(3, 58).split()
+    texts = [" ".join(words[:-1]), " ".join(words[5:]), " ".join(words[:30]), " ".join(words[:3])]
+    docs, table = spark.createDataFrame([*enumerate(texts)], DOCS), spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")
+    found = {r.doc_id: (r.first_word, r.n_words, r.similarity) for r in benchmark_leaks.find_leaks(docs, table).collect()}
+    assert found == {0: (0, 57, 53 / 54), 1: (0, 53, 49 / 54)}
+    assert {r.doc_id for r in benchmark_leaks.drop_leaking(docs, table).collect()} == {2, 3}
+
+
 def test_every_fingerprint_within_the_radius_is_found():
     rng = np.random.default_rng(1)
     index = benchmark_leaks.build_index([(k, made_up_text(k, 30)) for k in range(40)])
