@@ -83,23 +83,24 @@ def _fresh(keys: np.ndarray, seen: set[int]) -> np.ndarray:
 
 
 def find_lines(texts: DataFrame) -> DataFrame:
-    """(key, doc_id, line) of each line. Further rows, without a line, count in ``n``
+    """(key, doc_id, text_hash, line) of each line. Further rows, without a line, count in ``n``
     the shingles of all lines by their last ``COUNT_BITS`` bits, given in ``key``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["key", "doc_id", "line", "n"]
+        names = ["key", "doc_id", "text_hash", "line", "n"]
         total = np.zeros(1 << COUNT_BITS, np.int64)
         for batch in batches:
             for words in split_words(batch.column("text")):
                 lines = Lines(words)
+                rows = pa.array(words.first + lines.row)
                 total += np.bincount(lines.codes & np.uint64(len(total) - 1), minlength=len(total))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(lines.key.view(np.int64)), batch.column("doc_id").take(pa.array(words.first + lines.row)),
+                    [pa.array(lines.key.view(np.int64)), batch.column("doc_id").take(rows), batch.column("text_hash").take(rows),
                      pa.array(lines.number), pa.nulls(len(lines.key), pa.int64())], names)
         none = pa.nulls(len(total), pa.int64())
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), none, none, pa.array(total)], names)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), none, none, none, pa.array(total)], names)
 
-    return texts.mapInArrow(run, "key long, doc_id long, line long, n long")
+    return texts.mapInArrow(run, "key long, doc_id long, text_hash long, line long, n long")
 
 
 def find_prefixes(texts: DataFrame, counts: np.ndarray) -> DataFrame:
@@ -246,19 +247,20 @@ def similar_lines(posts: DataFrame, firsts: DataFrame, texts: DataFrame) -> Data
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, lines): the numbers, from 0, of the lines to remove from each document."""
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    """(doc_id, text_hash, lines): the numbers, from 0, of the lines to remove from each document."""
+    text = F.col("text").cast("string")
+    texts = docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.xxhash64(text).alias("text_hash"))
     found = stored(find_lines(texts), "line-dedup")
     lines = found.where("line is not null").drop("n")
     frequent = found.where("line is null").groupBy("key").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(1 << COUNT_BITS, np.int64)
     counts[frequent["key"]] = frequent["n"]
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "line")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash", "line")
     firsts = stored(lines.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("n")), "line-dedup")
     similar = similar_lines(find_prefixes(texts, counts), firsts.select("key", "first"), texts).withColumn("similar", F.lit(True))
     drop = firsts.join(similar, "key", "left").where("n > 1 or similar")
     return (lines.join(drop, "key")
-            .where(F.col("similar").isNotNull() | (place > F.col("first"))).groupBy("doc_id").agg(F.collect_set("line").alias("lines")))
+            .where(F.col("similar").isNotNull() | (place > F.col("first"))).groupBy("doc_id", "text_hash").agg(F.collect_set("line").alias("lines")))
 
 
 def dedup_lines(docs: DataFrame, removed: str | None = None) -> DataFrame:
@@ -267,15 +269,16 @@ def dedup_lines(docs: DataFrame, removed: str | None = None) -> DataFrame:
 
     A line is removed if an earlier one has the same words, or shares 0.8 or more
     of their five-word shingles. Lines end at a line feed; those without words stay.
-    Rows with the same doc_id are one document, so repeated rows lose the same
-    lines; rows without a doc_id come last, as one document. Null and empty texts
+    Rows with the same doc_id and text are one document, so repeated rows lose the
+    same lines; rows without a doc_id come last. Null and empty texts
     stay as they are, and no document is dropped.
     """
-    of, lines = unused(docs, "of"), unused(docs, "lines")
-    drop = repeated_lines(docs).toDF(of, lines)
+    of, text_hash, lines = (unused(docs, x) for x in ("of", "text_hash", "lines"))
+    drop = repeated_lines(docs).toDF(of, text_hash, lines)
     text = F.col("text").cast("string")
     kept = F.array_join(F.filter(F.split(text, "\n"), lambda _, at: ~F.array_contains(lines, at.cast("long"))), "\n")
     columns = [F.when(F.col(lines).isNull(), text).otherwise(kept).alias(c) if c == "text" else docs[c] for c in docs.columns]
     if removed:
         columns.append(F.coalesce(F.size(lines), F.lit(0)).cast("long").alias(removed))
-    return docs.join(drop, F.col("doc_id").cast("long").eqNullSafe(F.col(of)), "left").select(*columns)
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col(of)) & (F.xxhash64(text) == F.col(text_hash))
+    return docs.join(drop, same, "left").select(*columns)

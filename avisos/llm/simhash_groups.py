@@ -20,6 +20,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
+from avisos.llm.columns import unused
 from avisos.llm.components import components
 from avisos.llm.words import Words, split_words
 from avisos.session import stored
@@ -80,15 +81,17 @@ def fingerprints(texts: pa.Array, length: int) -> np.ndarray:
 
 
 def add_fingerprint(docs: DataFrame, length: int) -> DataFrame:
-    """(doc_id, fingerprint as a signed long) of every row of ``docs``."""
+    """(doc_id, text_hash, fingerprint as a signed long) of every row of ``docs``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             codes = fingerprints(batch.column("text"), length).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array(codes)],
-                                             ["doc_id", "code"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), batch.column("text_hash"), pa.array(codes)],
+                                             ["doc_id", "text_hash", "code"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, code long")
+    text = F.col("text").cast("string")
+    return (docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.xxhash64(text).alias("text_hash"))
+            .mapInArrow(run, "doc_id long, text_hash long, code long"))
 
 
 def grow_tree(sample: np.ndarray, depth: int, seed: int = 1) -> tuple[np.ndarray, np.ndarray]:
@@ -199,6 +202,16 @@ def links(codes: DataFrame, distance: int) -> DataFrame:
             .groupBy("shard").applyInPandas(search, "a long, b long"))
 
 
+def _named_groups(coded: DataFrame, distance: int) -> DataFrame:
+    """(code, least) of each fingerprint of ``coded`` (doc_id, text_hash, code): the
+    smallest doc_id and text_hash of its group, null if all its doc_ids are."""
+    document = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_hash"))
+    codes = stored(coded.groupBy("code").agg(F.min(document).alias("least")), "simhash")
+    parts = stored(components(links(codes, distance)), "simhash")
+    named = codes.join(parts, codes.code == parts.node, "left").select("code", "least", F.coalesce("root", "code").alias("root"))
+    return named.select("code", "root").join(named.groupBy("root").agg(F.min("least").alias("least")), "root").select("code", "least")
+
+
 def group_documents(docs: DataFrame, length: int = 3, distance: int = 2) -> DataFrame:
     """(doc_id, fingerprint, component_id) of every row of ``docs`` (doc_id, text).
 
@@ -209,18 +222,16 @@ def group_documents(docs: DataFrame, length: int = 3, distance: int = 2) -> Data
     it has none but null ids. No rows give no rows.
     """
     coded = stored(add_fingerprint(docs, length), "simhash")
-    codes = stored(coded.groupBy("code").agg(F.min("doc_id").alias("least")), "simhash")
-    parts = stored(components(links(codes, distance)), "simhash")
-    named = codes.join(parts, codes.code == parts.node, "left").select("code", "least", F.coalesce("root", "code").alias("root"))
-    names = named.groupBy("root").agg(F.min("least").alias("component_id"))
-    return (coded.join(named.join(names, "root").select("code", "component_id"), "code")
-            .select("doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id"))
+    return (coded.join(_named_groups(coded, distance), "code")
+            .select("doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), F.col("least.doc_id").alias("component_id")))
 
 
 def keep_one(docs: DataFrame, length: int = 3, distance: int = 2) -> DataFrame:
     """``docs`` with only the document of the smallest doc_id of each group, and its
-    columns as they are. Of rows with the same doc_id one stays. Rows without a
-    doc_id can't be told apart and all stay."""
-    groups = group_documents(docs, length, distance)
-    chosen = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns).union(docs.where("doc_id is null"))
+    columns as they are. Of rows with the same doc_id and text one stays; different
+    texts are different documents. Rows without a doc_id all stay."""
+    coded = stored(add_fingerprint(docs, length), "simhash")
+    text_hash = unused(docs, "text_hash")
+    chosen = _named_groups(coded, distance).where("least is not null").select("least.*").distinct().toDF("doc_id", text_hash)
+    return (docs.withColumn(text_hash, F.xxhash64(F.col("text").cast("string"))).join(chosen, ["doc_id", text_hash], "left_semi")
+            .dropDuplicates(["doc_id", text_hash]).select(docs.columns).union(docs.where("doc_id is null")))

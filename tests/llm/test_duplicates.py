@@ -77,6 +77,12 @@ def test_keep_one_handles_repeats_nulls_and_other_columns(spark):
     assert sorted(map(str, ((r.doc_id, r.component_id) for r in kept.collect()))) == ["(1, 'b')", "(9, 'd')", "(None, 'c')"]
 
 
+def test_keep_one_tells_texts_with_the_same_id_apart(spark):
+    a, b, c = (made_up_text(k, 80) for k in range(3))
+    docs = spark.createDataFrame([(1, a), (5, a), (5, b), (5, c), (5, c), (6, c)], DOCS)
+    assert sorted(map(tuple, simhash_groups.keep_one(docs).collect())) == sorted([(1, a), (5, b), (5, c)])
+
+
 def test_components_of_a_chain_a_loop_and_nothing(spark):
     chain = [(k, k + 1) for k in range(20)] + [(30, 31), (31, 32), (32, 30), (40, 40)]
     found = {r.node: r.root for r in components(spark.createDataFrame(chain, "a long, b long")).collect()}
@@ -104,6 +110,14 @@ def test_lines_equal_brute_force(spark):
     assert found[1] == ""
 
 
+@pytest.mark.parametrize("doc_id", [None, 3])
+def test_lines_of_different_texts_with_one_id(spark, doc_id):
+    texts = ["one of a kind\nsaid twice", "another kind\nsaid twice", "said twice\nthe last kind"]
+    docs = spark.createDataFrame([(doc_id, x) for x in texts], DOCS)
+    found = [r.text for r in line_dedup.dedup_lines(docs).collect()]
+    assert sorted("\n".join(found).split("\n")) == ["another kind", "one of a kind", "said twice", "the last kind"]
+
+
 @pytest.fixture
 def largest_cells(monkeypatch):
     """The number of lines in the largest cell of each comparison of lines."""
