@@ -2,7 +2,7 @@
 
 A text that repeats a template compresses far better when the compressor knows
 the template. Each block of text around a licensing word is compressed with every
-template as a zstandard dictionary. Templates are tried in the order of the size
+template whose words it holds as a zstandard dictionary. Templates are tried in the order of the size
 they save, and the first whose wording the block has, up to few exact word
 differences, names the license.
 """
@@ -18,25 +18,43 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, functions as F
 
+GNU_LICENSES = [("AGPL", "Affero General", "3"), ("GPL", "General", "1"), ("GPL", "General", "2"), ("GPL", "General", "3"),
+                ("LGPL", "Library General", "2"), ("LGPL", "Lesser General", "2.1"), ("LGPL", "Lesser General", "3")]
+CREATIVE_COMMONS = {"BY": "Attribution", "BY-NC": "Attribution-NonCommercial", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+                    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-SA": "Attribution-ShareAlike"}
+CREATIVE_COMMONS_VERSIONS = ["1.0", "2.0", "2.5", "3.0", "4.0"]
+
+
+def _gnu_names(short: str, kind: str, version: str) -> tuple[str, list[str]]:
+    """The identifier of a GNU license, and its names, title, headers and SPDX tags."""
+    name, title = f"{short}-{version if '.' in version else version + '.0'}", f"GNU {kind} Public License"
+    published = f"{title} as published by the Free Software Foundation"
+    return name, [f"{title} version {version}", f"{title} v{version}", f"{published}, version {version}",
+                  f"{published}, either version {version} of the License",
+                  *[f"SPDX-License-Identifier: {name}{end}" for end in ("", "-only", "-or-later")]]
+
+
+def _creative_commons_names(code: str, title: str, version: str) -> tuple[str, list[str]]:
+    """The identifier of a Creative Commons license, and its names; the title goes without the country."""
+    titles = {title, title.replace("NoDerivatives", "NoDerivs"), title.replace("ShareAlike", "Share Alike")}
+    return f"CC-{code}-{version}", [f"licensed under CC {code} {version}", f"SPDX-License-Identifier: CC-{code}-{version}",
+                                    *[f"Creative Commons {x} {version}" for x in sorted(titles)],
+                                    *[f"Creative Commons {x} License {version}" for x in sorted(titles)]]
+
+
 # Names under which licenses are cited in notices, by SPDX identifier.
 CITED_NAMES = {
-    "AGPL-3.0": ["the GNU Affero General Public License, version 3", "SPDX-License-Identifier: AGPL-3.0"],
-    "Apache-2.0": ["the Apache License, Version 2.0", "the Apache License 2.0", "SPDX-License-Identifier: Apache-2.0"],
+    "Apache-2.0": ["the Apache License, Version 2.0", "the Apache License 2.0", "Apache License Version 2.0, January 2004",
+                   "SPDX-License-Identifier: Apache-2.0"],
     "BSD-2-Clause": ["the BSD 2-Clause License", "SPDX-License-Identifier: BSD-2-Clause"],
     "BSD-3-Clause": ["the BSD 3-Clause License", "SPDX-License-Identifier: BSD-3-Clause"],
-    "CC-BY-4.0": ["licensed under CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC-4.0": ["licensed under CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "CC-BY-NC-ND-4.0": ["licensed under CC BY-NC-ND 4.0", "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"],
-    "CC-BY-NC-SA-4.0": ["licensed under CC BY-NC-SA 4.0", "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"],
-    "CC-BY-ND-4.0": ["licensed under CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"],
-    "CC-BY-SA-4.0": ["licensed under CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "CC0-1.0": ["licensed under CC0 1.0", "the Creative Commons CC0 1.0 Universal License"],
-    "GPL-2.0": ["the GNU General Public License, version 2", "SPDX-License-Identifier: GPL-2.0"],
-    "GPL-3.0": ["the GNU General Public License, version 3", "SPDX-License-Identifier: GPL-3.0"],
+    "CC0-1.0": ["licensed under CC0 1.0", "the Creative Commons CC0 1.0 Universal License", "SPDX-License-Identifier: CC0-1.0"],
     "ISC": ["the ISC License", "SPDX-License-Identifier: ISC"],
-    "LGPL-3.0": ["the GNU Lesser General Public License, version 3", "SPDX-License-Identifier: LGPL-3.0"],
     "MIT": ["the MIT License", "SPDX-License-Identifier: MIT"],
-    "MPL-2.0": ["the Mozilla Public License, version 2.0", "the Mozilla Public License, v. 2.0", "SPDX-License-Identifier: MPL-2.0"],
+    "MPL-2.0": ["the Mozilla Public License, version 2.0", "the Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0",
+                "SPDX-License-Identifier: MPL-2.0"],
+    **dict(_gnu_names(*x) for x in GNU_LICENSES),
+    **dict(_creative_commons_names(code, title, version) for code, title in CREATIVE_COMMONS.items() for version in CREATIVE_COMMONS_VERSIONS),
 }
 # Opening grants of licenses that are often copied without their name.
 GRANTS = {
@@ -49,9 +67,10 @@ GRANTS = {
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
            "conditions are met:",
 }
-CUE = r"(?i)\b(?:licen[sc]|permission\s+(?:is|to)\b|redistribution\s+and\s+use\b)"  # every template has one
+CUE = r"(?i)\b(?:licen[sc]|creative\s+commons\b|permission\s+(?:is|to)\b|redistribution\s+and\s+use\b)"  # every template has one
 MAX_DIFFERENCE = 0.1  # differing words, as a share of the template's
-LEAD_CHARS = 80  # a name may stand so far into its sentence
+LEAD_CHARS = 80  # a name may begin so far before its cue
+TELLING = re.compile(r"v?\d.*|affero|lesser|library")  # words that tell licenses apart are never among the differing ones
 
 
 def templates() -> list[tuple[str, str]]:
@@ -61,7 +80,7 @@ def templates() -> list[tuple[str, str]]:
 
 @cache
 def _compressors() -> list[tuple[str, list[str], int, zstandard.ZstdCompressor]]:
-    dictionary = lambda text: zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary = lambda text: zstandard.ZstdCompressionDict(text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     return [(name, wording(text), len(text), zstandard.ZstdCompressor(level=3, dict_data=dictionary(text))) for name, text in templates()]
 
 
@@ -83,28 +102,36 @@ def differences(template: list[str], block: list[str]) -> tuple[int, int, int]:
     return max(len(template), end - same[0].b) - sum(x.size for x in same), same[0].b, end
 
 
+def _telling(words: list[str]) -> list[str]:
+    return [x for x in words if TELLING.fullmatch(x)]
+
+
 def scan_text(text: str) -> Iterator[tuple[str, int, float, int]]:
-    """(license, first character of its block, share of the size saved, differing words) of each notice."""
+    """(license, first character of its wording, share of the size saved, differing words) of each notice."""
     done = 0
     plain = zstandard.ZstdCompressor(level=3)
     longest = max(size for _, _, size, _ in _compressors())
     for cue in re.finditer(CUE, text):
         if cue.start() < done:
             continue
-        floor = max(done, cue.start() - LEAD_CHARS)
-        start = max(floor, text.rfind("\n", floor, cue.start()) + 1)
+        start = max(done, cue.start() - LEAD_CHARS)
         block = text[start:start + longest + 2 * LEAD_CHARS]
+        held = set(wording(block))
         saved = []
         for name, words, size, compressor in _compressors():
+            if sum(x not in held for x in words) > MAX_DIFFERENCE * len(words):
+                continue  # more words differ than may
             part = block[:size + 2 * LEAD_CHARS]
-            alone = len(plain.compress(part.encode()))
-            saved.append((alone - len(compressor.compress(part.encode())), alone, name, words, part))
+            small = part.lower().encode()  # titles are often in capitals
+            alone = len(plain.compress(small))
+            saved.append((alone - len(compressor.compress(small)), alone, name, words, part))
         for gain, alone, name, words, part in sorted(saved, key=lambda x: (-x[0], x[2])):
-            wrong, first, end = differences(words, wording(part))
-            if gain > 0 and wrong <= MAX_DIFFERENCE * len(words):
+            found = wording(part)
+            wrong, first, end = differences(words, found)
+            if gain > 0 and wrong <= MAX_DIFFERENCE * len(words) and _telling(words) in ([], _telling(found[first:end])):
                 spans = [x.span() for x in re.finditer(WORD, part)]
                 if start + spans[first][0] <= cue.start():  # else it is a later notice
-                    yield name, start, gain / alone, wrong
+                    yield name, start + spans[first][0], gain / alone, wrong
                     done = start + spans[end - 1][1]
                     break
 

@@ -29,13 +29,29 @@ def test_tokens_equal_the_whole_text(spark):
     ("intro\nReleased under the MIT License.\nLicensed under CC BY-NC 4.0.", ["MIT", "CC-BY-NC-4.0"]),
     ("under the Apache License, Version 2.0 or the MIT License", ["Apache-2.0", "MIT"]),
     (license_scan.GRANTS["MIT"].replace("free of charge, ", "").replace(" ", "\n", 40), ["MIT"]),
+    ("it under the terms of the GNU General Public License as published by\n# the Free Software Foundation, either version 3 of the License, or\n"
+     "# (at your option) any later version.", ["GPL-3.0"]),
+    ("the GNU Lesser General Public\n * License as published by the Free Software Foundation; either\n * version 2.1 of the License, or", ["LGPL-2.1"]),
+    ("the GNU General Public License as published by the Free Software Foundation; either version 2 of the License", ["GPL-2.0"]),
+    ("the GNU General Public License as published by the Free Software Foundation; either version 9 of the License", []),
+    ("// SPDX-License-Identifier: GPL-3.0-or-later\n// SPDX-License-Identifier: LGPL-2.1-only", ["GPL-3.0", "LGPL-2.1"]),
+    ("Apache License\n  Version 2.0, January 2004\n", ["Apache-2.0"]),
+    ("GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n", ["GPL-3.0"]),
+    ("under a Creative Commons Attribution-ShareAlike 3.0 Unported License.", ["CC-BY-SA-3.0"]),
+    ("licensed under CC BY 2.5, or the Creative Commons Attribution-NonCommercial-NoDerivs 2.0 Generic License", ["CC-BY-2.5", "CC-BY-NC-ND-2.0"]),
+    ("This is free under the GNU General Public\nLicense, version 2", ["GPL-2.0"]),
     ("a driving license and a licensed plumber", []), ("", [])])
 def test_license_notices(text, expected):
     assert [x[0] for x in license_scan.scan_text(text)] == expected
 
 
+def test_license_notice_is_placed_at_its_wording():
+    text = "Some text.\nReleased under the GNU General Public\nLicense, version 2."
+    assert [x[1] for x in license_scan.scan_text(text)] == [text.index("GNU")]
+
+
 def test_license_templates_hold_a_cue_and_name_themselves(spark):
-    rows = [(k, text) for k, (_, text) in enumerate(license_scan.templates())] + [(99, None)]
+    rows = [(k, text) for k, (_, text) in enumerate(license_scan.templates())] + [(-1, None)]
     found = {r.doc_id: r.license for r in license_scan.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found == {k: name for k, (name, _) in enumerate(license_scan.templates())}
 
