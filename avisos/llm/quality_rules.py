@@ -7,7 +7,8 @@ chosen on labelled documents: only cutoffs are eligible for which an exact
 binomial test, corrected for the number of strata and cutoffs tried, shows that
 at most ``MAX_FALSE_REJECTION`` of the good documents lie above. Of these the
 one that best parts bad from good documents is used. A stratum with too few
-labels to show this for any cutoff rejects nothing beyond the base rules.
+labels to show this for any cutoff, or where none has a larger share of the bad
+documents above it than of the good, rejects nothing beyond the base rules.
 """
 
 from __future__ import annotations
@@ -92,7 +93,7 @@ def _chance_of_fewer(rejected: Column, good: Column, share: float) -> Column:
 
 
 def choose_cutoffs(labelled: DataFrame) -> DataFrame:
-    """(stratum, cutoff) for each stratum with an eligible cutoff.
+    """(stratum, cutoff) for each stratum with an eligible cutoff that gains something.
 
     ``labelled``: stratum, severity and good (boolean) of labelled documents that
     pass the base rules; rows with a null ``good`` are ignored.
@@ -110,8 +111,8 @@ def choose_cutoffs(labelled: DataFrame) -> DataFrame:
     tried = counts.where("place > 0").join(total, F.col("stratum").eqNullSafe(F.col("of")))
     level = F.lit(ERROR_RATE / len(CUTOFFS)) / strata.scalar()
     fit = tried.where(_chance_of_fewer(F.col("good"), F.col("all_good"), MAX_FALSE_REJECTION) <= level)
-    gain = F.coalesce(F.try_divide(F.col("bad"), F.col("all_bad")), F.lit(0.0)) - F.col("good") / F.col("all_good")
-    return (fit.groupBy("stratum").agg(F.max_by("place", F.struct(gain, "place")).alias("place"))
+    gain = F.coalesce(F.try_divide(F.col("bad"), F.col("all_bad")), F.lit(0.0)) - F.try_divide(F.col("good"), F.col("all_good"))
+    return (fit.where(gain > 0).groupBy("stratum").agg(F.max_by("place", F.struct(gain, "place")).alias("place"))
             .select("stratum", F.get(grid, F.col("place") - 1).alias("cutoff")))
 
 

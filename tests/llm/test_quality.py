@@ -53,6 +53,14 @@ def test_few_labels_show_no_cutoff(corpus):
     assert quality_rules.judge(docs.limit(0), labels).count() == 0
 
 
+def test_a_cutoff_that_gains_nothing_is_not_used(spark):
+    rows = [(of, 0.0, True) for of in ("all good", "bad not severe", "bad severe")] * 400
+    rows += [(of, 0.15, True) for of in ("all good", "bad not severe", "bad severe")]
+    rows += [("bad not severe", 0.0, False), ("bad severe", 0.15, False), ("all bad", 0.15, False)]
+    labelled = spark.createDataFrame(rows, "stratum string, severity double, good boolean")
+    assert [tuple(r) for r in quality_rules.choose_cutoffs(labelled).collect()] == [("bad severe", 0.1)]
+
+
 def test_site_quality_on_held_out_documents(corpus):
     docs, labels = corpus
     sites = docs.withColumns({"host": F.when(F.col("doc_id") % 7 > 0, F.concat(F.lit("host"), F.col("doc_id") % 3)), "path": F.col("lang")})
