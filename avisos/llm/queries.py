@@ -1,8 +1,8 @@
 """The operators applied to whole tables: functions of (spark, root).
 
 ``root`` holds the tables as <name>.parquet: documents (doc_id, text, lang,
-source), labels (doc_id, quality), benchmark (item_id, text) and pages (page_id,
-url). The tokenizer file is looked up in the folder TOKENIZER_DIR names.
+source), labels (doc_id, quality), benchmark (item_id, text), pages (page_id, url)
+and embeddings (vec_id, embedding, label). The tokenizer file is looked up in the folder TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
@@ -11,8 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from avisos.llm import (benchmark_leaks, license_scan, line_dedup, quality_rules, simhash_groups, site_quality,
-                        source_mix, token_counts, url_rules)
+from avisos.llm import (benchmark_leaks, language_id, license_scan, line_dedup, quality_rules, simhash_groups, site_quality,
+                        source_mix, token_counts, url_rules, vector_clusters, vector_codes)
 from avisos.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -67,3 +67,21 @@ def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Each document's text without lines that an earlier document or line has."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     return line_dedup.dedup_lines(docs, removed="removed_lines")
+
+
+def clustered_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster of each embedding, and how close the clusters are."""
+    return vector_clusters.cluster_vectors(read_table(spark, root, "embeddings"))
+
+
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Short code of each embedding, and what the codes lose per label."""
+    return vector_codes.encode_vectors(read_table(spark, root, "embeddings"))
+
+
+def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of each document, learned from four in five of the documents."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
+    kept = language_id.held_out(F.col("doc_id"))
+    found = language_id.identify(docs, language_id.sample_languages(docs.where(~kept)))
+    return found.select("doc_id", kept.alias("held_out"), "lang_pred", "score", "accepted")
