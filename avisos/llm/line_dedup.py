@@ -1,15 +1,16 @@
 """Removes lines that repeat an earlier line of any document, exactly or nearly.
 
-An exact set-similarity join over the five-word shingles of lines. The shingles
-of a line are ordered from rare to frequent. Two lines that are similar enough
-must share one of their first shingles (prefix filter), have similar sizes
-(length filter) and enough shingles left after the shared one (positional
-filter). The pairs that remain are confirmed by their Jaccard similarity. A line of fewer than five words can only
-equal another, which the hash of its words tells.
-
-Frequencies come from a table of fixed size that counts shingles by the last bits
-of their hash. It only has to order them alike everywhere, so the result is exact
-whatever shares a count.
+An exact set-similarity join over the words of lines. The words of a line are
+ordered from rare to frequent. Two lines that are similar enough must share one of
+their first words (prefix filter), have similar sizes (length filter) and enough
+words left after the shared one (positional filter). Each line also has 64 bits,
+every word flipping one of them; lines with many differing bits have many differing
+words. Lines that pass these filters with another one are compared by their Jaccard
+similarity.
+
+Words are counted in a table that grows with the documents, by some bits of their
+hash. It only has to order words alike everywhere, so the result is exact whatever
+shares a count. Words found in one line only are left out before the shuffle.
 """
 
 from __future__ import annotations
@@ -23,52 +24,59 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from avisos.llm.columns import unused
-from avisos.llm.words import Words, hash_runs, hash_words, mix, split_words
+from avisos.llm.words import Words, hash_words, mix, split_words
 from avisos.session import stored
 
-SHINGLE = 5  # shorter lines match only equal ones
 SIMILARITY = 0.8
-COUNT_BITS = 16
-WANTED_BITS = 22
+COUNTS_PER_DOCUMENT = 32
+COUNT_BITS = (16, 25)  # least and most; beyond, more words share a count and more lines are compared
+WANTED_BITS = (16, 27)  # likewise for the table of lines whose words are fetched
 BLOCK_LINES = 4_000  # lines of a group compared in one task; larger groups are dealt to blocks
 
-_LINE_POWERS = np.cumprod(np.full(1 << 16, 0x9E3779B97F4A7C15, np.uint64))
+
+def _bits(entries: int, bounds: tuple[int, int]) -> int:
+    return min(max(entries.bit_length(), bounds[0]), bounds[1])
 
 
 class Lines:
     """Lines with words of a chunk of documents.
 
-    ``row``, ``number``: document and line number in it; ``key``: hash of its
-    words; ``codes``/``line``: shingles, and the index of the line of each. Lines
-    of fewer than ``SHINGLE`` words have no shingles.
+    ``row``, ``number``: document and line number in it; ``codes``/``line``: the
+    distinct words, and the index of the line of each; ``bounds``: where the words of
+    each line begin; ``size``: how many it has; ``key``: hash of the set of them.
+    With ``counts`` the words of a line are ordered by their count, else by code.
     """
 
-    def __init__(self, words: Words) -> None:
+    def __init__(self, words: Words, counts: np.ndarray | None = None) -> None:
         hashes = hash_words(words)
         breaks = np.flatnonzero(words.text == 10)
         of_word = np.searchsorted(breaks, words.start)
-        first = np.flatnonzero(np.diff(of_word, prepend=-1))
-        size = np.diff(np.append(first, len(hashes)))
-        place = np.arange(len(hashes)) - np.repeat(first, size)
-        keys = mix(np.add.reduceat(hashes * _LINE_POWERS[place % len(_LINE_POWERS)] + (place // len(_LINE_POWERS)).astype(np.uint64),
-                                   first)) if len(first) else np.zeros(0, np.uint64)
+        first = np.diff(of_word, prepend=-1) > 0
         at = of_word[first]
         self.row = np.searchsorted(words.doc_end, breaks[at], "right")
         begin = np.searchsorted(breaks, np.concatenate(([0], words.doc_end[:-1])))
         self.number = at - begin[self.row]
-        self.key = keys
-        whole = np.flatnonzero(np.repeat(size, size) - place >= SHINGLE)
-        self.codes = hash_runs(hashes, SHINGLE)[whole]
-        self.line = np.repeat(np.arange(len(size)), np.maximum(size - SHINGLE + 1, 0))
-
-    def ordered(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Line and code of the distinct shingles, rare ones first, and where each line begins."""
-        order = np.lexsort((self.codes, counts[self.codes & np.uint64(len(counts) - 1)], self.line))
-        line, codes = self.line[order], self.codes[order]
+        line = np.cumsum(first) - 1
+        order = np.lexsort((hashes, line) if counts is None else (hashes, counts[slots(hashes, counts)], line))
+        codes, line = hashes[order], line[order]
         new = np.ones(len(codes), bool)
         new[1:] = (codes[1:] != codes[:-1]) | (line[1:] != line[:-1])
-        line, codes = line[new], codes[new]
-        return line, codes, np.searchsorted(line, np.arange(len(self.key) + 1))
+        self.codes, self.line = codes[new], line[new]
+        self.bounds = np.searchsorted(self.line, np.arange(len(at) + 1))
+        self.size = np.diff(self.bounds)
+        self.key = mix(self._each(np.add, mix(self.codes))) + self.size.astype(np.uint64)
+
+    def _each(self, fold: np.ufunc, values: np.ndarray) -> np.ndarray:
+        return fold.reduceat(values, self.bounds[:-1]) if len(values) else values
+
+    def flips(self) -> np.ndarray:
+        """64 bits of each line, every word flipping one of them."""
+        return self._each(np.bitwise_xor, np.uint64(1) << (self.codes >> np.uint64(58)))
+
+
+def slots(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The place of each word in a table of counts."""
+    return (hashes & np.uint64(len(counts) - 1)).astype(np.int64)
 
 
 def _fresh(keys: np.ndarray, seen: set[int]) -> np.ndarray:
@@ -82,29 +90,49 @@ def _fresh(keys: np.ndarray, seen: set[int]) -> np.ndarray:
     return fresh
 
 
-def find_lines(texts: DataFrame) -> DataFrame:
+def find_lines(texts: DataFrame, count_bits: int) -> DataFrame:
     """(key, doc_id, text_hash, line) of each line. Further rows, without a line, count in ``n``
-    the shingles of all lines by their last ``COUNT_BITS`` bits, given in ``key``."""
+    the lines of the task that have a word, by the place of the word, given in ``key``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["key", "doc_id", "text_hash", "line", "n"]
-        total = np.zeros(1 << COUNT_BITS, np.int64)
+        total = np.zeros(1 << count_bits, np.int32)
         for batch in batches:
             for words in split_words(batch.column("text")):
                 lines = Lines(words)
                 rows = pa.array(words.first + lines.row)
-                total += np.bincount(lines.codes & np.uint64(len(total) - 1), minlength=len(total))
+                np.add.at(total, slots(lines.codes, total), 1)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(lines.key.view(np.int64)), batch.column("doc_id").take(rows), batch.column("text_hash").take(rows),
-                     pa.array(lines.number), pa.nulls(len(lines.key), pa.int64())], names)
-        none = pa.nulls(len(total), pa.int64())
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), none, none, none, pa.array(total)], names)
+                     pa.array(lines.number, pa.int32()), pa.nulls(len(lines.key), pa.int32())], names)
+        found = np.flatnonzero(total)
+        for k in range(0, len(found), 1 << 16):
+            part = found[k:k + (1 << 16)]
+            none = pa.nulls(len(part), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(part), none, none, none.cast(pa.int32()), pa.array(total[part])], names)
+
+    return texts.mapInArrow(run, "key long, doc_id long, text_hash long, line int, n int")
+
+
+def count_levels(counted: DataFrame, count_bits: int) -> np.ndarray:
+    """A byte for each place: 0 where one line has a word of that place, else the binary logarithm of their number."""
+    chunk = 1 << min(16, count_bits)
+
+    def pack(part: pd.DataFrame) -> pd.DataFrame:
+        levels = np.zeros(chunk, np.uint8)
+        levels[part["key"] % chunk] = part["level"]
+        return pd.DataFrame({"chunk": [part["key"].iloc[0] // chunk], "levels": [levels.tobytes()]})
 
-    return texts.mapInArrow(run, "key long, doc_id long, text_hash long, line long, n long")
+    levels = (counted.groupBy("key").agg(F.sum("n").alias("n")).where("n > 1")
+              .select("key", F.floor(F.log2("n")).cast("int").alias("level")))
+    table = np.zeros(1 << count_bits, np.uint8)
+    for row in levels.groupBy(F.expr(f"key div {chunk}")).applyInPandas(pack, "chunk long, levels binary").collect():
+        table[row.chunk * chunk:(row.chunk + 1) * chunk] = np.frombuffer(row.levels, np.uint8)
+    return table
 
 
 def find_prefixes(texts: DataFrame, counts: np.ndarray) -> DataFrame:
-    """(shingle, key, size, at): the first shingles of each line, rare ones first, as
+    """(word, key, flips, size, at): the first words of each line, rare ones first, as
     many as two similar lines must share one of. Lines repeated within a task
     give theirs once."""
 
@@ -112,52 +140,131 @@ def find_prefixes(texts: DataFrame, counts: np.ndarray) -> DataFrame:
         seen: set[int] = set()
         for batch in batches:
             for words in split_words(batch.column("text")):
-                lines = Lines(words)
-                line, codes, bounds = lines.ordered(counts)
-                size = np.diff(bounds)
-                take = np.where(_fresh(lines.key, seen), size - np.ceil(SIMILARITY * size - 1e-9).astype(int) + 1, 0)
-                at = np.arange(len(codes)) - bounds[line]
-                first = at < take[line]
+                lines = Lines(words, counts)
+                take = np.where(_fresh(lines.key, seen), lines.size - np.ceil(SIMILARITY * lines.size - 1e-9).astype(int) + 1, 0)
+                at = np.arange(len(lines.codes)) - lines.bounds[lines.line]
+                first = (at < take[lines.line]) & (counts[slots(lines.codes, counts)] > 0)
+                line = lines.line[first]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(codes[first].view(np.int64)), pa.array(lines.key[line[first]].view(np.int64)),
-                     pa.array(size[line[first]], pa.int32()), pa.array(at[first], pa.int32())], ["shingle", "key", "size", "at"])
-
-    return texts.select("text").mapInArrow(run, "shingle long, key long, size int, at int")
-
+                    [pa.array(lines.codes[first].view(np.int64)), pa.array(lines.key[line].view(np.int64)), pa.array(lines.flips()[line].view(np.int64)),
+                     pa.array(lines.size[line], pa.int32()), pa.array(at[first], pa.int32())], ["word", "key", "flips", "size", "at"])
+
+    return texts.select("text").mapInArrow(run, "word long, key long, flips long, size int, at int")
+
+
+def _may_match(flips: np.ndarray, size: np.ndarray, at: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether lines ``a`` and ``b``, which share the words at ``at``, can be similar enough."""
+    both = size[a] + size[b]
+    need = np.ceil(SIMILARITY / (1 + SIMILARITY) * both - 1e-9)
+    return ((np.minimum(size[a], size[b]) >= SIMILARITY * np.maximum(size[a], size[b]) - 1e-9)
+            & (np.minimum(size[a] - at[a], size[b] - at[b]) >= need) & (np.bitwise_count((flips[a] ^ flips[b]).view(np.uint64)) <= both - 2 * need))
+
+
+def matching_rows(word: np.ndarray, key: np.ndarray, flips: np.ndarray, size: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Which rows, ordered by word, may match another one of the same word. Where
+    more than ``BLOCK_LINES`` have a word, all may."""
+    first = np.flatnonzero(np.diff(word, prepend=~word[:1]))
+    run = np.repeat(np.diff(np.append(first, len(word))), np.diff(np.append(first, len(word))))
+    found = run > BLOCK_LINES
+    a = np.flatnonzero(~found)
+    for step in range(1, BLOCK_LINES):
+        a = a[a + step < len(word)]
+        a = a[word[a] == word[a + step]]
+        if not len(a):
+            break
+        match = a[(key[a] != key[a + step]) & _may_match(flips, size, at, a, a + step)]
+        found[match] = found[match + step] = True
+    return found
+
+
+def find_partners(posts: DataFrame) -> DataFrame:
+    """(group, key, size, at) of the lines that may match another. Lines that may match
+    by the same word are a group; words with the same lines give the same one."""
+
+    def check(columns: list[np.ndarray]) -> pa.RecordBatch:
+        word, key, flips, size, at = columns
+        kept = matching_rows(word, key, flips, size, at)
+        word, key = word[kept], key[kept]
+        first = np.flatnonzero(np.diff(word, prepend=~word[:1]))
+        order = np.lexsort((key, word))  # a line comes once from every task that has it
+        new = np.ones(len(order), bool)
+        new[1:] = (key[order][1:] != key[order][:-1]) | (word[order][1:] != word[order][:-1])
+        once = np.where(new, mix(key[order].view(np.uint64)), np.uint64(0))
+        group = np.repeat(np.bitwise_xor.reduceat(once, first) if len(first) else once, np.diff(np.append(first, len(word))))
+        return pa.RecordBatch.from_arrays([pa.array(group.view(np.int64)), pa.array(key), pa.array(size[kept]), pa.array(at[kept])],
+                                          ["group", "key", "size", "at"])
 
-def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array((values >> np.uint64(32)).astype(np.uint32).view(np.int32)))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [np.zeros(0, np.int64)] * 3 + [np.zeros(0, np.int32)] * 2
+        large = None  # the word of a group that is passed on as it comes
+        for batch in batches:
+            rows = [np.concatenate((x, y.to_numpy())) for x, y in zip(held, batch.columns)]
+            word = rows[0]
+            if large is not None:
+                same = int(np.searchsorted(word != large, True))
+                yield _whole_group(large, [x[:same] for x in rows])
+                rows = [x[same:] for x in rows]
+                word, large = rows[0], large if same == len(word) else None
+            last = int(np.flatnonzero(word != word[-1])[-1]) + 1 if len(word) and (word != word[-1]).any() else 0
+            if last:
+                yield check([x[:last] for x in rows])
+            held = [x[last:] for x in rows]
+            if len(held[0]) > BLOCK_LINES:
+                large = held[0][0]
+                yield _whole_group(large, held)
+                held = [x[:0] for x in held]
+        if len(held[0]):
+            yield check(held)
+
+    return posts.repartition("word").sortWithinPartitions("word").mapInArrow(run, "group long, key long, size int, at int")
+
+
+def _whole_group(word: int, rows: list[np.ndarray]) -> pa.RecordBatch:
+    _, key, _, size, at = rows
+    return pa.RecordBatch.from_arrays([pa.array(np.full(len(key), word)), pa.array(key), pa.array(size), pa.array(at)], ["group", "key", "size", "at"])
+
+
+def wanted_keys(keys: DataFrame) -> np.ndarray:
+    """A packed table of bits, set at the last bits of each key."""
+    bits = _bits(16 * keys.count(), WANTED_BITS)
+    place = F.col("key").bitwiseAND((1 << bits) - 1)
+    parts = keys.groupBy(F.shiftright(place, 15).alias("part")).agg(F.bitmap_construct_agg(place.bitwiseAND(32767)).alias("bits")).collect()
+    table = np.zeros((1 << bits) // 8, np.uint8)
+    for row in parts:
+        table[row.part * 4096:(row.part + 1) * 4096] = np.frombuffer(row.bits, np.uint8)
+    return table
 
 
 def find_sets(texts: DataFrame, keys: DataFrame) -> DataFrame:
-    """(key, shingles) of the lines whose key is in ``keys``. Within a pair of lines
-    half a hash tells shingles apart, which halves what is shuffled."""
-    mask = (1 << WANTED_BITS) - 1
-    wanted = np.zeros(mask + 1, bool)  # of fixed size; the join below drops what passes by chance
-    wanted[keys.select(F.col("key").bitwiseAND(mask).alias("key")).distinct().toPandas()["key"].to_numpy(int)] = True
-    packed = np.packbits(wanted)
+    """(key, words) of the lines whose key is in ``keys``. Within a pair of lines
+    half a hash tells words apart, which halves what is shuffled."""
+    wanted = wanted_keys(keys)  # lines that pass it by chance are dropped by the join below
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted, seen = np.unpackbits(packed).view(bool), set()
+        seen: set[int] = set()
         for batch in batches:
             for words in split_words(batch.column("text")):
                 lines = Lines(words)
-                kept = wanted[lines.key & np.uint64(mask)] & _fresh(lines.key, seen)
-                size = np.bincount(lines.line, minlength=len(lines.key)) * kept
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(lines.key[kept].view(np.int64)), _lists(lines.codes[kept[lines.line]], np.concatenate(([0], np.cumsum(size[kept]))))],
-                    ["key", "shingles"])
+                place = lines.key & np.uint64(8 * len(wanted) - 1)
+                kept = np.flatnonzero(wanted[(place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8) & 1)
+                kept = kept[_fresh(lines.key[kept], seen)]
+                chosen = np.zeros(len(lines.key), bool)
+                chosen[kept] = True
+                codes = (lines.codes[chosen[lines.line]] >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                bounds = np.concatenate(([0], np.cumsum(lines.size[kept])))
+                yield pa.RecordBatch.from_arrays([pa.array(lines.key[kept].view(np.int64)), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(codes))],
+                                                 ["key", "words"])
 
-    return texts.select("text").mapInArrow(run, "key long, shingles array<int>").join(keys, "key", "left_semi").dropDuplicates(["key"])
+    return texts.select("text").mapInArrow(run, "key long, words array<int>").join(keys, "key", "left_semi").dropDuplicates(["key"])
 
 
 def _later_matches(lines: list[tuple]) -> Iterator[tuple[int, bool]]:
     """(key, whether it matches an earlier line) of the lines (key, size, at, asks,
-    shingles), in order, that ask."""
+    words), in order, that ask."""
     earlier: list[tuple] = []  # those that matched none first, as most later lines match one of them
     matched: list[tuple] = []
-    for key, size, at, asks, shingles in lines:
-        own, found = set(shingles), False
+    for key, size, at, asks, words in lines:
+        own, found = set(words), False
         for other_size, other_at, other in chain(earlier, matched) if asks else ():
             need = SIMILARITY / (1 + SIMILARITY) * (size + other_size) - 1e-9
             if min(size, other_size) < SIMILARITY * max(size, other_size) - 1e-9 or min(size - at, other_size - other_at) < need:
@@ -173,9 +280,9 @@ def _later_matches(lines: list[tuple]) -> Iterator[tuple[int, bool]]:
 def compare_lines(rows: DataFrame, *cell: str) -> DataFrame:
     """(*cell, key, found) of the lines that ask: whether one before them in their cell is similar.
 
-    ``rows``: the columns of ``cell``, first, key, size, at, asks and shingles.
+    ``rows``: the columns of ``cell``, first, key, size, at, asks and words.
     """
-    dealt = (rows.select(*cell, "first", "key", "size", "at", "asks", "shingles")
+    dealt = (rows.select(*cell, "first", "key", "size", "at", "asks", "words")
              .repartition(*cell).sortWithinPartitions(*cell, "first", "key").drop("first"))
     schema = ", ".join(f"{c} long" for c in cell) + ", key long, found boolean"
 
@@ -184,7 +291,7 @@ def compare_lines(rows: DataFrame, *cell: str) -> DataFrame:
         names = [*cell, "key", "found"]
         for batch in batches:
             done: list[tuple] = []
-            for at, *line in zip(zip(*[batch[c] for c in cell]), *[batch[c] for c in ("key", "size", "at", "asks", "shingles")]):
+            for at, *line in zip(zip(*[batch[c] for c in cell]), *[batch[c] for c in ("key", "size", "at", "asks", "words")]):
                 if at != current:
                     done += [(*current, *x) for x in _later_matches(lines)] if lines else []
                     lines, current = [], at
@@ -206,7 +313,7 @@ def _every(count: str) -> Column:
 def compare_blocks(rows: DataFrame) -> DataFrame:
     """Keys of similar lines in groups too large for one task.
 
-    ``rows``: group, blocks (of the group), first, key, size, at, shingles. Lines are
+    ``rows``: group, blocks (of the group), first, key, size, at, words. Lines are
     first compared within their block. Those that match there are settled, as are
     nearly all variants of one line. The others go to each block in turn, in parts
     of bounded size.
@@ -219,56 +326,48 @@ def compare_blocks(rows: DataFrame) -> DataFrame:
     asking = (rows.join(left, ["group", "key"], "left_semi").join(parts, "group").withColumn("part", part)
               .withColumn("own", F.col("block")).drop("block").withColumn("block", _every("blocks")).where("block <> own"))
     asked = rows.join(parts, "group").withColumn("part", _every("parts")).withColumn("asks", F.lit(False))
-    columns = ["group", "block", "part", "first", "key", "size", "at", "asks", "shingles"]
+    columns = ["group", "block", "part", "first", "key", "size", "at", "asks", "words"]
     far = compare_lines(asking.select(columns).union(asked.select(columns)), "group", "block", "part")
     return near.where("found").select("key").union(far.where("found").select("key"))
 
 
 def similar_lines(posts: DataFrame, firsts: DataFrame, texts: DataFrame) -> DataFrame:
     """Keys of lines that are similar, but not equal, to an earlier line."""
-    same = "over (partition by shingle)"
-    # Each task gives the lines it has. A line counts once, or it would cancel itself out of the group's name.
-    once = posts.repartition("shingle").dropDuplicates(["shingle", "key"])
-    shared = once.select("key", "size", "at", F.expr(f"min(key) {same}").alias("low"), F.expr(f"max(key) {same}").alias("high"),
-                         F.expr(f"bit_xor(xxhash64(key)) {same}").alias("group")).where("low <> high")
-    # Similar lines share many shingles. Shingles with the same lines are one group.
-    groups = stored(shared.groupBy("group", "key").agg(F.min("at").alias("at"), F.max("size").alias("size")), "line-dedup")
+    groups = stored(find_partners(posts).groupBy("group", "key").agg(F.min("at").alias("at"), F.max("size").alias("size")), "line-dedup")
     large = stored(groups.groupBy("group").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK_LINES)
                    .select("group", _blocks("n").alias("blocks")), "line-dedup")
-
-    def with_sets(groups: DataFrame) -> DataFrame:
-        return groups.join(find_sets(texts, groups.select("key").distinct()), "key").join(firsts, "key")
-
+    keys = groups.select("key").distinct()
+    sets = stored(find_sets(texts, keys).join(firsts, "key"), "line-dedup")
     if large.isEmpty():
-        return compare_lines(with_sets(groups).withColumn("asks", F.lit(True)), "group").where("found").select("key").distinct()
-    small = with_sets(groups.join(large, "group", "left_anti")).withColumn("asks", F.lit(True))
+        return compare_lines(groups.join(sets, "key").withColumn("asks", F.lit(True)), "group").where("found").select("key").distinct()
+    small = groups.join(large, "group", "left_anti").join(sets, "key").withColumn("asks", F.lit(True))
     return (compare_lines(small, "group").where("found").select("key")
-            .union(compare_blocks(with_sets(groups.join(large, "group")))).distinct())
+            .union(compare_blocks(groups.join(large, "group").join(sets, "key"))).distinct())
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, text_hash, lines): the numbers, from 0, of the lines to remove from each document."""
     text = F.col("text").cast("string")
     texts = docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.xxhash64(text).alias("text_hash"))
-    found = stored(find_lines(texts), "line-dedup")
+    count_bits = _bits(COUNTS_PER_DOCUMENT * docs.count(), COUNT_BITS)
+    found = stored(find_lines(texts, count_bits), "line-dedup")
     lines = found.where("line is not null").drop("n")
-    frequent = found.where("line is null").groupBy("key").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(1 << COUNT_BITS, np.int64)
-    counts[frequent["key"]] = frequent["n"]
+    counts = count_levels(found.where("line is null").select("key", "n"), count_bits)
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash", "line")
     firsts = stored(lines.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("n")), "line-dedup")
     similar = similar_lines(find_prefixes(texts, counts), firsts.select("key", "first"), texts).withColumn("similar", F.lit(True))
     drop = firsts.join(similar, "key", "left").where("n > 1 or similar")
-    return (lines.join(drop, "key")
-            .where(F.col("similar").isNotNull() | (place > F.col("first"))).groupBy("doc_id", "text_hash").agg(F.collect_set("line").alias("lines")))
+    return (lines.join(drop, "key").where(F.col("similar").isNotNull() | (place > F.col("first")))
+            .groupBy("doc_id", "text_hash").agg(F.collect_set("line").alias("lines")))
 
 
 def dedup_lines(docs: DataFrame, removed: str | None = None) -> DataFrame:
     """``docs`` without the lines that match a line before them, in the order of
     doc_id and line; ``removed`` names a further column for their number.
 
-    A line is removed if an earlier one has the same words, or shares 0.8 or more
-    of their five-word shingles. Lines end at a line feed; those without words stay.
+    A line is removed if an earlier one has the same words, in whatever order and
+    number, or shares 0.8 or more of all words the two have. Lines end at a line
+    feed; those without words stay.
     Rows with the same doc_id and text are one document, so repeated rows lose the
     same lines; rows without a doc_id come last. Null and empty texts
     stay as they are, and no document is dropped.
@@ -276,7 +375,7 @@ def dedup_lines(docs: DataFrame, removed: str | None = None) -> DataFrame:
     of, text_hash, lines = (unused(docs, x) for x in ("of", "text_hash", "lines"))
     drop = repeated_lines(docs).toDF(of, text_hash, lines)
     text = F.col("text").cast("string")
-    kept = F.array_join(F.filter(F.split(text, "\n"), lambda _, at: ~F.array_contains(lines, at.cast("long"))), "\n")
+    kept = F.array_join(F.filter(F.split(text, "\n"), lambda _, at: ~F.array_contains(lines, at)), "\n")
     columns = [F.when(F.col(lines).isNull(), text).otherwise(kept).alias(c) if c == "text" else docs[c] for c in docs.columns]
     if removed:
         columns.append(F.coalesce(F.size(lines), F.lit(0)).cast("long").alias(removed))

@@ -90,17 +90,29 @@ def test_components_of_a_chain_a_loop_and_nothing(spark):
     assert components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def changed(text, count, seed):
+    words, rng = text.split(), random.Random(seed)
+    for k in rng.sample(range(len(words)), count):
+        words[k] = f"new{seed}x{k}"
+    return " ".join(words)
+
+
 def test_lines_equal_brute_force(spark):
     long = made_up_text(5, 40)
     near, far = long.rsplit(" ", 2)[0] + " other end", " ".join(reversed(long.split()))
     texts = [f"{long}\nshort line\n{far}", f"{near}\nshort line\n\n{long}", None, "", f"{far}\n{made_up_text(6, 5)}", made_up_text(6, 5)]
+    texts += ["Copyright 2023 Example Media Group all rights reserved worldwide today", "Copyright 2024 Example Media Group all rights reserved worldwide today"]
+    # Lines of many sizes, each with variants on both sides of the least similarity, and one that loses words.
+    for size in (5, 8, 9, 10, 18, 27, 60, 200, 900):
+        line = made_up_text(300 + size, size)
+        texts += [line] + [changed(line, n, n) for n in {1, size // 10, size // 9 + 1, size // 5}] + [" ".join(line.split()[:-(size // 5)])]
+    texts += ["\n".join(made_up_text(500 + 10 * k + j, 12) for j in range(10)) for k in range(6)]
     docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
     seen, expected = [], {}
     for doc, text in enumerate(texts):
         kept = []
         for line in (text or "").split("\n"):
-            words = line.split()
-            own = {tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
+            own = set(line.split())
             if not own or not any(len(own & x) >= 0.8 * len(own | x) for x in seen):
                 kept.append(line)
             seen += [own] if own else []
@@ -137,7 +149,7 @@ def test_large_groups_of_lines_are_compared_in_blocks(spark, monkeypatch, larges
     lines = [f"{start} {made_up_text(8, 30)} {k}" for k in range(40)]  # variants of one line
     lines += [f"{start} {made_up_text(200 + k // 2, 8)} {k}" for k in range(60)]  # pairs that share their start with all
     rng.shuffle(lines)
-    sets = [{tuple(x.split()[k:k + 5]) for k in range(len(x.split()) - 4)} for x in lines]
+    sets = [set(x.split()) for x in lines]
     expected = {k for k, own in enumerate(sets) if any(len(own & x) >= 0.8 * len(own | x) for x in sets[:k])}
     docs = spark.createDataFrame([*enumerate(lines)], DOCS)
     assert {r.doc_id for r in line_dedup.dedup_lines(docs).where("text = ''").collect()} == expected
