@@ -10,11 +10,12 @@ similarity.
 
 Words are counted in a table that grows with the documents, by some bits of their
 hash. It only has to order words alike everywhere, so the result is exact whatever
-shares a count. Words found in one line only are left out before the shuffle.
+shares a count. Words that occur once are left out before the shuffle.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from itertools import chain
 
@@ -29,6 +30,7 @@ from avisos.session import stored
 
 SIMILARITY = 0.8
 COUNTS_PER_DOCUMENT = 32
+PART = 1 << 16  # counts that are added up at once
 COUNT_BITS = (16, 25)  # least and most; beyond, more words share a count and more lines are compared
 WANTED_BITS = (16, 27)  # likewise for the table of lines whose words are fetched
 BLOCK_LINES = 4_000  # lines of a group compared in one task; larger groups are dealt to blocks
@@ -41,14 +43,12 @@ def _bits(entries: int, bounds: tuple[int, int]) -> int:
 class Lines:
     """Lines with words of a chunk of documents.
 
-    ``row``, ``number``: document and line number in it; ``codes``/``line``: the
-    distinct words, and the index of the line of each; ``bounds``: where the words of
-    each line begin; ``size``: how many it has; ``key``: hash of the set of them.
-    With ``counts`` the words of a line are ordered by their count, else by code.
+    ``row``, ``number``: document and line number in it; ``key``: hash of its words in
+    any order; ``hashes``/``of``: all words, and the index of the line of each.
     """
 
-    def __init__(self, words: Words, counts: np.ndarray | None = None) -> None:
-        hashes = hash_words(words)
+    def __init__(self, words: Words) -> None:
+        self.hashes = hash_words(words)
         breaks = np.flatnonzero(words.text == 10)
         of_word = np.searchsorted(breaks, words.start)
         first = np.diff(of_word, prepend=-1) > 0
@@ -56,22 +56,22 @@ class Lines:
         self.row = np.searchsorted(words.doc_end, breaks[at], "right")
         begin = np.searchsorted(breaks, np.concatenate(([0], words.doc_end[:-1])))
         self.number = at - begin[self.row]
-        line = np.cumsum(first) - 1
-        order = np.lexsort((hashes, line) if counts is None else (hashes, counts[slots(hashes, counts)], line))
-        codes, line = hashes[order], line[order]
+        self.of = np.cumsum(first) - 1
+        self.key = mix(np.add.reduceat(self.hashes, np.flatnonzero(first))) if len(at) else self.hashes
+
+    def sets(self, chosen: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct words of the ``chosen`` lines, the index of the line of each, and where
+        each chosen line begins. Words are ordered by ``counts`` if given, else by hash."""
+        wanted = np.zeros(len(self.key), bool)
+        wanted[chosen] = True
+        kept = wanted[self.of]
+        codes, line = self.hashes[kept], self.of[kept]
+        order = np.lexsort((codes, line if counts is None else line << 8 | counts[slots(codes, counts)]))
+        codes, line = codes[order], line[order]
         new = np.ones(len(codes), bool)
         new[1:] = (codes[1:] != codes[:-1]) | (line[1:] != line[:-1])
-        self.codes, self.line = codes[new], line[new]
-        self.bounds = np.searchsorted(self.line, np.arange(len(at) + 1))
-        self.size = np.diff(self.bounds)
-        self.key = mix(self._each(np.add, mix(self.codes))) + self.size.astype(np.uint64)
-
-    def _each(self, fold: np.ufunc, values: np.ndarray) -> np.ndarray:
-        return fold.reduceat(values, self.bounds[:-1]) if len(values) else values
-
-    def flips(self) -> np.ndarray:
-        """64 bits of each line, every word flipping one of them."""
-        return self._each(np.bitwise_xor, np.uint64(1) << (self.codes >> np.uint64(58)))
+        line = line[new]
+        return codes[new], line, np.searchsorted(line, np.append(np.flatnonzero(wanted), len(self.key)))
 
 
 def slots(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -91,65 +91,79 @@ def _fresh(keys: np.ndarray, seen: set[int]) -> np.ndarray:
 
 
 def find_lines(texts: DataFrame, count_bits: int) -> DataFrame:
-    """(key, doc_id, text_hash, line) of each line. Further rows, without a line, count in ``n``
-    the lines of the task that have a word, by the place of the word, given in ``key``."""
+    """(key, doc_id, text_hash, line) of each line. Further rows, without a line, hold in
+    ``counts`` how often the words of the task occur, for part ``key`` of the places."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["key", "doc_id", "text_hash", "line", "n"]
-        total = np.zeros(1 << count_bits, np.int32)
+        names = ["key", "doc_id", "text_hash", "line", "counts"]
+        total = np.zeros(1 << count_bits, np.uint32)
         for batch in batches:
             for words in split_words(batch.column("text")):
                 lines = Lines(words)
                 rows = pa.array(words.first + lines.row)
-                np.add.at(total, slots(lines.codes, total), 1)
+                np.add.at(total, slots(lines.hashes, total), 1)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(lines.key.view(np.int64)), batch.column("doc_id").take(rows), batch.column("text_hash").take(rows),
-                     pa.array(lines.number, pa.int32()), pa.nulls(len(lines.key), pa.int32())], names)
-        found = np.flatnonzero(total)
-        for k in range(0, len(found), 1 << 16):
-            part = found[k:k + (1 << 16)]
-            none = pa.nulls(len(part), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(part), none, none, none.cast(pa.int32()), pa.array(total[part])], names)
+                     pa.array(lines.number, pa.int32()), pa.nulls(len(lines.key), pa.binary())], names)
+        for part in range(len(total) // PART):
+            counts = total[part * PART:(part + 1) * PART]
+            if counts.any():
+                yield pa.RecordBatch.from_arrays([pa.array([part]), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int32()),
+                                                  pa.array([zlib.compress(counts.tobytes(), 1)])], names)
 
-    return texts.mapInArrow(run, "key long, doc_id long, text_hash long, line int, n int")
+    return texts.mapInArrow(run, "key long, doc_id long, text_hash long, line int, counts binary")
 
 
 def count_levels(counted: DataFrame, count_bits: int) -> np.ndarray:
-    """A byte for each place: 0 where one line has a word of that place, else the binary logarithm of their number."""
-    chunk = 1 << min(16, count_bits)
+    """A byte for each place: 0 if its words occur once, else the binary logarithm of how often.
 
-    def pack(part: pd.DataFrame) -> pd.DataFrame:
-        levels = np.zeros(chunk, np.uint8)
-        levels[part["key"] % chunk] = part["level"]
-        return pd.DataFrame({"chunk": [part["key"].iloc[0] // chunk], "levels": [levels.tobytes()]})
+    ``counted``: key, counts, as given by ``find_lines``."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, total = None, np.zeros(PART, np.int64)
+        level = lambda: pa.RecordBatch.from_arrays([pa.array([part]), pa.array([np.log2(np.maximum(total, 1)).astype(np.uint8).tobytes()])], ["key", "levels"])
+        for batch in batches:
+            for key, counts in zip(batch.column("key").to_pylist(), batch.column("counts")):
+                if part not in (None, key):
+                    yield level()
+                    total[:] = 0
+                part = key
+                total += np.frombuffer(zlib.decompress(counts.as_py()), np.uint32)
+        if part is not None:
+            yield level()
 
-    levels = (counted.groupBy("key").agg(F.sum("n").alias("n")).where("n > 1")
-              .select("key", F.floor(F.log2("n")).cast("int").alias("level")))
     table = np.zeros(1 << count_bits, np.uint8)
-    for row in levels.groupBy(F.expr(f"key div {chunk}")).applyInPandas(pack, "chunk long, levels binary").collect():
-        table[row.chunk * chunk:(row.chunk + 1) * chunk] = np.frombuffer(row.levels, np.uint8)
+    for row in counted.repartition("key").sortWithinPartitions("key").mapInArrow(add, "key long, levels binary").collect():
+        table[row.key * PART:(row.key + 1) * PART] = np.frombuffer(row.levels, np.uint8)
     return table
 
 
 def find_prefixes(texts: DataFrame, counts: np.ndarray) -> DataFrame:
-    """(word, key, flips, size, at): the first words of each line, rare ones first, as
+    """(word, key, flips, place): the first words of each line, rare ones first, as
     many as two similar lines must share one of. Lines repeated within a task
-    give theirs once."""
+    give theirs once.
+
+    flips: 64 bits of the line, every word flipping one of them; place: the size of the
+    line times 2**32, plus the place of the word.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
             for words in split_words(batch.column("text")):
-                lines = Lines(words, counts)
-                take = np.where(_fresh(lines.key, seen), lines.size - np.ceil(SIMILARITY * lines.size - 1e-9).astype(int) + 1, 0)
-                at = np.arange(len(lines.codes)) - lines.bounds[lines.line]
-                first = (at < take[lines.line]) & (counts[slots(lines.codes, counts)] > 0)
-                line = lines.line[first]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(lines.codes[first].view(np.int64)), pa.array(lines.key[line].view(np.int64)), pa.array(lines.flips()[line].view(np.int64)),
-                     pa.array(lines.size[line], pa.int32()), pa.array(at[first], pa.int32())], ["word", "key", "flips", "size", "at"])
+                lines = Lines(words)
+                chosen = np.flatnonzero(_fresh(lines.key, seen))
+                codes, _, bounds = lines.sets(chosen, counts)
+                size = np.diff(bounds)
+                of = np.repeat(np.arange(len(size)), size)
+                at = np.arange(len(codes)) - bounds[of]
+                flips = np.bitwise_xor.reduceat(np.uint64(1) << (codes >> np.uint64(58)), bounds[:-1]) if len(codes) else codes
+                first = (at <= size[of] - np.ceil(SIMILARITY * size[of] - 1e-9)) & (counts[slots(codes, counts)] > 0)
+                of = of[first]
+                columns = [codes[first] >> np.uint64(24), lines.key[chosen][of], flips[of], size[of] << 32 | at[first]]
+                yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in columns], ["word", "key", "flips", "place"])
 
-    return texts.select("text").mapInArrow(run, "word long, key long, flips long, size int, at int")
+    return texts.select("text").mapInArrow(run, "word long, key long, flips long, place long")
 
 
 def _may_match(flips: np.ndarray, size: np.ndarray, at: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -160,9 +174,10 @@ def _may_match(flips: np.ndarray, size: np.ndarray, at: np.ndarray, a: np.ndarra
             & (np.minimum(size[a] - at[a], size[b] - at[b]) >= need) & (np.bitwise_count((flips[a] ^ flips[b]).view(np.uint64)) <= both - 2 * need))
 
 
-def matching_rows(word: np.ndarray, key: np.ndarray, flips: np.ndarray, size: np.ndarray, at: np.ndarray) -> np.ndarray:
+def matching_rows(word: np.ndarray, key: np.ndarray, flips: np.ndarray, place: np.ndarray) -> np.ndarray:
     """Which rows, ordered by word, may match another one of the same word. Where
     more than ``BLOCK_LINES`` have a word, all may."""
+    size, at = place >> 32, place & 0xFFFFFFFF
     first = np.flatnonzero(np.diff(word, prepend=~word[:1]))
     run = np.repeat(np.diff(np.append(first, len(word))), np.diff(np.append(first, len(word))))
     found = run > BLOCK_LINES
@@ -178,24 +193,22 @@ def matching_rows(word: np.ndarray, key: np.ndarray, flips: np.ndarray, size: np
 
 
 def find_partners(posts: DataFrame) -> DataFrame:
-    """(group, key, size, at) of the lines that may match another. Lines that may match
+    """(group, key, place) of the lines that may match another. Lines that may match
     by the same word are a group; words with the same lines give the same one."""
 
     def check(columns: list[np.ndarray]) -> pa.RecordBatch:
-        word, key, flips, size, at = columns
-        kept = matching_rows(word, key, flips, size, at)
-        word, key = word[kept], key[kept]
+        kept = matching_rows(*columns)
+        word, key, _, place = (x[kept] for x in columns)
         first = np.flatnonzero(np.diff(word, prepend=~word[:1]))
         order = np.lexsort((key, word))  # a line comes once from every task that has it
         new = np.ones(len(order), bool)
         new[1:] = (key[order][1:] != key[order][:-1]) | (word[order][1:] != word[order][:-1])
         once = np.where(new, mix(key[order].view(np.uint64)), np.uint64(0))
         group = np.repeat(np.bitwise_xor.reduceat(once, first) if len(first) else once, np.diff(np.append(first, len(word))))
-        return pa.RecordBatch.from_arrays([pa.array(group.view(np.int64)), pa.array(key), pa.array(size[kept]), pa.array(at[kept])],
-                                          ["group", "key", "size", "at"])
+        return pa.RecordBatch.from_arrays([pa.array(group.view(np.int64)), pa.array(key), pa.array(place)], ["group", "key", "place"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [np.zeros(0, np.int64)] * 3 + [np.zeros(0, np.int32)] * 2
+        held = [np.zeros(0, np.int64)] * 4
         large = None  # the word of a group that is passed on as it comes
         for batch in batches:
             rows = [np.concatenate((x, y.to_numpy())) for x, y in zip(held, batch.columns)]
@@ -216,12 +229,11 @@ def find_partners(posts: DataFrame) -> DataFrame:
         if len(held[0]):
             yield check(held)
 
-    return posts.repartition("word").sortWithinPartitions("word").mapInArrow(run, "group long, key long, size int, at int")
+    return posts.repartition("word").sortWithinPartitions("word").mapInArrow(run, "group long, key long, place long")
 
 
 def _whole_group(word: int, rows: list[np.ndarray]) -> pa.RecordBatch:
-    _, key, _, size, at = rows
-    return pa.RecordBatch.from_arrays([pa.array(np.full(len(key), word)), pa.array(key), pa.array(size), pa.array(at)], ["group", "key", "size", "at"])
+    return pa.RecordBatch.from_arrays([pa.array(np.full(len(rows[1]), word)), pa.array(rows[1]), pa.array(rows[3])], ["group", "key", "place"])
 
 
 def wanted_keys(keys: DataFrame) -> np.ndarray:
@@ -248,10 +260,8 @@ def find_sets(texts: DataFrame, keys: DataFrame) -> DataFrame:
                 place = lines.key & np.uint64(8 * len(wanted) - 1)
                 kept = np.flatnonzero(wanted[(place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8) & 1)
                 kept = kept[_fresh(lines.key[kept], seen)]
-                chosen = np.zeros(len(lines.key), bool)
-                chosen[kept] = True
-                codes = (lines.codes[chosen[lines.line]] >> np.uint64(32)).astype(np.uint32).view(np.int32)
-                bounds = np.concatenate(([0], np.cumsum(lines.size[kept])))
+                codes, _, bounds = lines.sets(kept)
+                codes = (codes >> np.uint64(32)).astype(np.uint32).view(np.int32)
                 yield pa.RecordBatch.from_arrays([pa.array(lines.key[kept].view(np.int64)), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(codes))],
                                                  ["key", "words"])
 
@@ -333,13 +343,15 @@ def compare_blocks(rows: DataFrame) -> DataFrame:
 
 def similar_lines(posts: DataFrame, firsts: DataFrame, texts: DataFrame) -> DataFrame:
     """Keys of lines that are similar, but not equal, to an earlier line."""
-    groups = stored(find_partners(posts).groupBy("group", "key").agg(F.min("at").alias("at"), F.max("size").alias("size")), "line-dedup")
+    # The size is the same in all places of a line, so the least place holds the first word.
+    groups = stored(find_partners(posts).groupBy("group", "key").agg(F.min("place").alias("place"))
+                    .select("group", "key", F.shiftright("place", 32).alias("size"), F.col("place").bitwiseAND(0xFFFFFFFF).alias("at")), "line-dedup")
     large = stored(groups.groupBy("group").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK_LINES)
                    .select("group", _blocks("n").alias("blocks")), "line-dedup")
-    keys = groups.select("key").distinct()
-    sets = stored(find_sets(texts, keys).join(firsts, "key"), "line-dedup")
+    sets = find_sets(texts, groups.select("key").distinct()).join(firsts, "key")
     if large.isEmpty():
         return compare_lines(groups.join(sets, "key").withColumn("asks", F.lit(True)), "group").where("found").select("key").distinct()
+    sets = stored(sets, "line-dedup")
     small = groups.join(large, "group", "left_anti").join(sets, "key").withColumn("asks", F.lit(True))
     return (compare_lines(small, "group").where("found").select("key")
             .union(compare_blocks(groups.join(large, "group").join(sets, "key"))).distinct())
@@ -351,8 +363,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.xxhash64(text).alias("text_hash"))
     count_bits = _bits(COUNTS_PER_DOCUMENT * docs.count(), COUNT_BITS)
     found = stored(find_lines(texts, count_bits), "line-dedup")
-    lines = found.where("line is not null").drop("n")
-    counts = count_levels(found.where("line is null").select("key", "n"), count_bits)
+    lines = found.where("line is not null").drop("counts")
+    counts = count_levels(found.where("line is null").select("key", "counts"), count_bits)
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash", "line")
     firsts = stored(lines.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("n")), "line-dedup")
     similar = similar_lines(find_prefixes(texts, counts), firsts.select("key", "first"), texts).withColumn("similar", F.lit(True))
