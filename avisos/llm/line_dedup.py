@@ -66,7 +66,11 @@ class Lines:
         wanted[chosen] = True
         kept = wanted[self.of]
         codes, line = self.hashes[kept], self.of[kept]
-        order = np.lexsort((codes, line if counts is None else line << 8 | counts[slots(codes, counts)]))
+        level = np.zeros(len(codes), np.uint8) if counts is None else counts[slots(codes, counts)]
+        if len(self.key) < 1 << 24:  # one number holds line, level and the start of the hash, and sorts much faster
+            order = np.argsort(line.astype(np.uint64) << np.uint64(40) | level.astype(np.uint64) << np.uint64(34) | codes >> np.uint64(30))
+        else:
+            order = np.lexsort((codes, level, line))
         codes, line = codes[order], line[order]
         new = np.ones(len(codes), bool)
         new[1:] = (codes[1:] != codes[:-1]) | (line[1:] != line[:-1])
@@ -101,7 +105,7 @@ def find_lines(texts: DataFrame, count_bits: int) -> DataFrame:
             for words in split_words(batch.column("text")):
                 lines = Lines(words)
                 rows = pa.array(words.first + lines.row)
-                np.add.at(total, slots(lines.hashes, total), 1)
+                np.add.at(total, slots(lines.hashes, total), np.uint32(1))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(lines.key.view(np.int64)), batch.column("doc_id").take(rows), batch.column("text_hash").take(rows),
                      pa.array(lines.number, pa.int32()), pa.nulls(len(lines.key), pa.binary())], names)

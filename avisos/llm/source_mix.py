@@ -148,8 +148,10 @@ def mix(docs: DataFrame) -> DataFrame:
     its columns and the number of the copy, from 1."""
     copy = unused(docs, "copy")
     names = {c: unused(docs, f"mix_{c}") for c in ("doc_id", "source", "size", "copies")}
-    taken = choose_copies(docs).where("copies > 0").select(*[F.col(c).alias(n) for c, n in names.items()])
-    same = (F.col("doc_id").cast("long").eqNullSafe(F.col(names["doc_id"])) & F.col("source").cast("string").eqNullSafe(F.col(names["source"]))
+    # A hash tells the sources of equal ids apart: these rows are matched with all documents, so they are kept narrow.
+    source = F.xxhash64(F.col("source").cast("string"))
+    taken = choose_copies(docs).where("copies > 0").select("doc_id", source, F.col("size").cast("int"), F.col("copies").cast("int")).toDF(*names.values())
+    same = (F.col("doc_id").cast("long").eqNullSafe(F.col(names["doc_id"])) & (source == F.col(names["source"]))
             & (count_words(F.col("text")) == F.col(names["size"])))
     return (docs.join(taken, same).select(*[docs[c] for c in docs.columns],
-                                          F.explode(F.sequence(F.lit(1).cast("long"), names["copies"])).alias(copy)))
+                                          F.explode(F.sequence(F.lit(1).cast("long"), F.col(names["copies"]).cast("long"))).alias(copy)))
