@@ -76,7 +76,7 @@ def continue_sync(spark: SparkSession, feed: DataFrame, folder: str, stored: Dat
     stored = stored.unionByName(imported.withColumn("id", F.col("id").cast("string")), allowMissingColumns=True)
     earlier = read_or_empty(spark, f"{folder}/stored", STORED_SCHEMA)
     recorded = read_or_empty(spark, f"{folder}/sync_state", STATE_SCHEMA)
-    return run_sync(spark, feed, _with_rows(stored, earlier), state.select(*STATE_COLUMNS).unionByName(recorded), folder)
+    return run_sync(spark, feed, with_rows(stored, earlier), state.select(*STATE_COLUMNS).unionByName(recorded), folder)
 
 
 STORED_SCHEMA = T.StructType([
@@ -164,10 +164,10 @@ def sync_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _stored_after(spark: SparkSession, stored: DataFrame, run: SyncRun) -> DataFrame:
-    return _with_rows(stored, read_stored(spark, run))
+    return with_rows(stored, read_stored(spark, run))
 
 
-def _with_rows(stored: DataFrame, rows: DataFrame) -> DataFrame:
+def with_rows(stored: DataFrame, rows: DataFrame) -> DataFrame:
     """The stored sets with the ``rows`` of sync runs."""
     appended = rows.select(
         "dataset", "split", F.col("id").cast("string").alias("id"), "app_name", "text",
