@@ -16,7 +16,7 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 
 START, END = "<|im_start|>", "<|im_end|>"
 OUTPUT_ROWS = 500
@@ -67,9 +67,9 @@ class Conversation:
     """The messages of one conversation while its events are replayed."""
 
     def __init__(self) -> None:
-        self.messages: dict[int, tuple[list[str], list[str]]] = {}
+        self.messages: dict[str | None, tuple[list[str], list[str]]] = {}
 
-    def apply(self, message: int, kind: str, role: str | None, text: str | None) -> None:
+    def apply(self, message: str | None, kind: str, role: str | None, text: str | None) -> None:
         roles, parts = self.messages.setdefault(message, ([""], []))
         if kind == "open":
             roles[0] = role or ""
@@ -90,7 +90,9 @@ def format_log(events: DataFrame) -> DataFrame:
     stream: a task holds the final messages of one conversation, not its log.
     """
     columns = ["conv_id", "seq", "message", "kind", "role", "text"]
-    log = events.select(*columns).repartition("conv_id").sortWithinPartitions(*columns)
+    # Numbers travel as text: pandas would turn a column of them with a null into floats, which merges large ids.
+    log = (events.select(*columns).repartition("conv_id").sortWithinPartitions(*columns)
+           .select(*[F.col(c).cast("string") for c in columns]))
 
     def replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         key, last, talk, found = None, None, None, []
@@ -115,5 +117,5 @@ def format_log(events: DataFrame) -> DataFrame:
 
 
 def _frame(found: list[tuple]) -> pd.DataFrame:
-    return pd.DataFrame({"conv_id": pd.array([x[0] for x in found], "Int64"), "formatted": [x[1] for x in found],
+    return pd.DataFrame({"conv_id": pd.array([None if x[0] is None else int(x[0]) for x in found], "Int64"), "formatted": [x[1] for x in found],
                          "loss": [[{"start": a, "end": b} for a, b in x[2]] for x in found]})

@@ -3,7 +3,7 @@
 An exact set-similarity join over the words of lines. The words of a line are
 ordered from rare to frequent. Two lines that are similar enough must share one of
 their first words (prefix filter), have similar sizes (length filter) and enough
-words left after the shared one (positional filter). Each line also has 64 bits,
+words left after the shared one (positional filter). Each line also has 128 bits,
 every word flipping one of them; lines with many differing bits have many differing
 words. Lines that pass these filters with another one are compared by their Jaccard
 similarity.
@@ -142,13 +142,20 @@ def count_levels(counted: DataFrame, count_bits: int) -> np.ndarray:
     return table
 
 
+def flipped_bits(codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """128 bits of each line, in two rows of 64: every word flips one of them."""
+    bits = np.uint64(1) << (codes >> np.uint64(58))
+    halves = np.stack([np.where(codes >> np.uint64(57) & np.uint64(1) == half, bits, np.uint64(0)) for half in (0, 1)])
+    return np.bitwise_xor.reduceat(halves, bounds[:-1], axis=1) if len(codes) else halves
+
+
 def find_prefixes(texts: DataFrame, counts: np.ndarray) -> DataFrame:
-    """(word, key, flips, place): the first words of each line, rare ones first, as
+    """(word, key, flips, more_flips, place): the first words of each line, rare ones first, as
     many as two similar lines must share one of. Lines repeated within a task
     give theirs once.
 
-    flips: 64 bits of the line, every word flipping one of them; place: the size of the
-    line times 2**32, plus the place of the word.
+    flips, more_flips: see ``flipped_bits``; place: the size of the line times 2**32,
+    plus the place of the word.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,24 +168,25 @@ def find_prefixes(texts: DataFrame, counts: np.ndarray) -> DataFrame:
                 size = np.diff(bounds)
                 of = np.repeat(np.arange(len(size)), size)
                 at = np.arange(len(codes)) - bounds[of]
-                flips = np.bitwise_xor.reduceat(np.uint64(1) << (codes >> np.uint64(58)), bounds[:-1]) if len(codes) else codes
+                flips = flipped_bits(codes, bounds)
                 first = (at <= size[of] - np.ceil(SIMILARITY * size[of] - 1e-9)) & (counts[slots(codes, counts)] > 0)
                 of = of[first]
-                columns = [codes[first] >> np.uint64(24), lines.key[chosen][of], flips[of], size[of] << 32 | at[first]]
-                yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in columns], ["word", "key", "flips", "place"])
+                columns = [codes[first] >> np.uint64(24), lines.key[chosen][of], *flips[:, of], size[of] << 32 | at[first]]
+                yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in columns], ["word", "key", "flips", "more_flips", "place"])
 
-    return texts.select("text").mapInArrow(run, "word long, key long, flips long, place long")
+    return texts.select("text").mapInArrow(run, "word long, key long, flips long, more_flips long, place long")
 
 
-def _may_match(flips: np.ndarray, size: np.ndarray, at: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def _may_match(flips: list[np.ndarray], size: np.ndarray, at: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Whether lines ``a`` and ``b``, which share the words at ``at``, can be similar enough."""
     both = size[a] + size[b]
     need = np.ceil(SIMILARITY / (1 + SIMILARITY) * both - 1e-9)
+    differ = sum(np.bitwise_count((x[a] ^ x[b]).view(np.uint64)).astype(int) for x in flips)
     return ((np.minimum(size[a], size[b]) >= SIMILARITY * np.maximum(size[a], size[b]) - 1e-9)
-            & (np.minimum(size[a] - at[a], size[b] - at[b]) >= need) & (np.bitwise_count((flips[a] ^ flips[b]).view(np.uint64)) <= both - 2 * need))
+            & (np.minimum(size[a] - at[a], size[b] - at[b]) >= need) & (differ <= both - 2 * need))
 
 
-def matching_rows(word: np.ndarray, key: np.ndarray, flips: np.ndarray, place: np.ndarray) -> np.ndarray:
+def matching_rows(word: np.ndarray, key: np.ndarray, flips: list[np.ndarray], place: np.ndarray) -> np.ndarray:
     """Which rows, ordered by word, may match another one of the same word. Where
     more than ``BLOCK_LINES`` have a word, all may."""
     size, at = place >> 32, place & 0xFFFFFFFF
@@ -201,8 +209,9 @@ def find_partners(posts: DataFrame) -> DataFrame:
     by the same word are a group; words with the same lines give the same one."""
 
     def check(columns: list[np.ndarray]) -> pa.RecordBatch:
-        kept = matching_rows(*columns)
-        word, key, _, place = (x[kept] for x in columns)
+        word, key, *flips, place = columns
+        kept = matching_rows(word, key, flips, place)
+        word, key, place = word[kept], key[kept], place[kept]
         first = np.flatnonzero(np.diff(word, prepend=~word[:1]))
         order = np.lexsort((key, word))  # a line comes once from every task that has it
         new = np.ones(len(order), bool)
@@ -212,7 +221,7 @@ def find_partners(posts: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(group.view(np.int64)), pa.array(key), pa.array(place)], ["group", "key", "place"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [np.zeros(0, np.int64)] * 4
+        held = [np.zeros(0, np.int64)] * 5
         large = None  # the word of a group that is passed on as it comes
         for batch in batches:
             rows = [np.concatenate((x, y.to_numpy())) for x, y in zip(held, batch.columns)]
@@ -237,7 +246,7 @@ def find_partners(posts: DataFrame) -> DataFrame:
 
 
 def _whole_group(word: int, rows: list[np.ndarray]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(np.full(len(rows[1]), word)), pa.array(rows[1]), pa.array(rows[3])], ["group", "key", "place"])
+    return pa.RecordBatch.from_arrays([pa.array(np.full(len(rows[1]), word)), pa.array(rows[1]), pa.array(rows[-1])], ["group", "key", "place"])
 
 
 def wanted_keys(keys: DataFrame) -> np.ndarray:

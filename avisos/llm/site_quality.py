@@ -76,7 +76,7 @@ def _strength(groups: DataFrame, prior: Column) -> float:
 
 def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per row of ``docs`` (doc_id, host, path, text): doc_id, host, path,
-    evidence (of the text alone), site_quality (of its path without it), quality
+    evidence (of the text alone), site_quality (of its path and host without it), quality
     and kept (quality of at least 0.5).
 
     ``labels``: doc_id, quality (1 good, 0 bad). Null hosts and paths are sites
@@ -90,11 +90,14 @@ def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
     good, n = hosts.agg(F.sum("good"), F.sum("n")).first()
     overall = F.lit(good / n if n else 0.5)
     weight = _strength(hosts, overall)
-    hosts = hosts.select(F.col("host").alias("of_host"), ((F.col("good") + weight * overall) / (F.col("n") + weight)).alias("prior"))
+    hosts = hosts.select(F.col("host").alias("of_host"), F.col("good").alias("host_good"), F.col("n").alias("host_n"),
+                         ((F.col("good") + weight * overall) / (F.col("n") + weight)).alias("prior"))
     sites = stored(paths.join(hosts, F.col("host").eqNullSafe(F.col("of_host"))).select(
-        "of_host", F.col("path").alias("of_path"), "good", "n", "prior"), "site-quality")
+        "of_host", F.col("path").alias("of_path"), "good", "n", "host_good", "host_n", "prior"), "site-quality")
+    # A document counts neither for its path nor for its host.
+    prior = (F.col("host_good") - F.col("evidence") + weight * overall) / (F.col("host_n") - 1 + weight)
     weight = _strength(sites, F.col("prior"))
-    site = (F.col("good") - F.col("evidence") + weight * F.col("prior")) / (F.col("n") - 1 + weight)
+    site = (F.col("good") - F.col("evidence") + weight * prior) / (F.col("n") - 1 + weight)
     quality = _chance(_log_odds(F.col("evidence")) - _log_odds(F.lit(base)) + _log_odds(F.col("site_quality")))
     return (rows.join(sites, F.col("host").eqNullSafe(F.col("of_host")) & F.col("path").eqNullSafe(F.col("of_path")))
             .withColumn("site_quality", site).withColumn("quality", quality)

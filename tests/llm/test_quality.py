@@ -71,6 +71,16 @@ def test_site_quality_on_held_out_documents(corpus):
     assert sum(found[r.doc_id] == bool(r.quality) for r in held) >= 0.95 * len(held)
 
 
+def test_a_document_does_not_count_for_its_own_site(corpus):
+    docs, labels = corpus
+    alone = F.col("doc_id").isin(0, 1, 300, 301)  # two good and two bad ones, each on a host of its own
+    host = F.when(alone, F.concat(F.lit("only"), F.col("doc_id"))).otherwise("all")
+    rows = site_quality.score(docs.withColumns({"host": host, "path": F.lit(None).cast("string")}), labels).where("host <> 'all'").collect()
+    assert len(rows) == 4 and len({r.evidence > 0.5 for r in rows}) == 2
+    assert max(r.site_quality for r in rows) - min(r.site_quality for r in rows) < 1e-9
+    assert site_quality.score(docs.limit(0).withColumns({"host": host, "path": F.lit("x")}), labels).count() == 0
+
+
 def test_sparse_paths_shrink_to_their_host(spark):
     groups = spark.createDataFrame([(90.0, 100), (10.0, 100), (50.0, 100)], "good double, n long")
     strong = site_quality._strength(groups, F.lit(0.5))

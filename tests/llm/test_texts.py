@@ -71,6 +71,15 @@ def test_chat_log_is_replayed_and_read_back(spark):
     assert chat_format.format_log(table.limit(0)).count() == 0
 
 
+def test_large_ids_beside_a_null_one(spark):
+    big = 1 << 53  # above it, floats can't tell neighbours apart
+    events = [(big, big, big, "open", "user", "first"), (big + 1, big, big, "open", "user", "second"), (None, None, None, "open", "user", "third"),
+              (big, big + 2, big + 1, "open", "assistant", "a"), (big, big + 3, big + 2, "open", "user", "b")]
+    table = spark.createDataFrame(events, "conv_id long, seq long, message long, kind string, role string, text string")
+    found = {r.conv_id: chat_format.read_turns(r.formatted) for r in chat_format.format_log(table).collect()}
+    assert found == {big: [("user", "first"), ("assistant", "a"), ("user", "b")], big + 1: [("user", "second")], None: [("user", "third")]}
+
+
 def test_url_rules(spark):
     rules = [url_rules.site_rule("block", "net"), url_rules.site_rule("allow", "example.net", "/en/"), url_rules.word_rule("block", "casino"),
              url_rules.site_rule("block", "shop.org", "/a")]
