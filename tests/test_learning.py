@@ -119,10 +119,15 @@ def test_one_model_per_app(spark):
         ("few", "too few rows of a class"), ("apart", "texts share no terms")}
 
 
-@pytest.mark.parametrize("broadcast_entries", [0, 100])
-def test_keywords(spark, broadcast_entries):
-    weights = spark.createDataFrame([("d", "Cartão", 5), ("d", "cartao", 2), ("d", "ao", 1), ("d", "a", 10), ("d", "ao cre", 100), ("d", " ", 9), ("d", "pix", None), ("e", "zz", 3)],
-                                    SCHEMAS["keyword_weights"])
-    texts = spark.createDataFrame([(1, 5, "CARTÃO crédito cartão"), (2, 5, "pix"), (3, 6, None), (4, 7, "zz" + " b" * 20_000 + " ao")], "row long, id long, text string")
-    assert sorted(map(tuple, keyword_join(texts, weights, broadcast_entries).collect())) == [(1, 5, "d", 116, 4), (4, 7, "d", 11, 2), (4, 7, "e", 3, 1)]
-    assert keyword_join(texts, weights.limit(0), broadcast_entries).count() == 0
+@pytest.mark.parametrize("part_chars", [4, 1_000_000])
+def test_keywords(spark, part_chars):
+    long = "muito " * 900 + "longo"
+    weights = spark.createDataFrame([("d", "Cartão", 5), ("d", "cartao", 2), ("d", "ao", 1), ("d", "a", 10), ("d", "ao cre", 100), ("d", " ", 9), ("d", "pix", None), ("e", "zz", 3),
+                                     ("e", "ao", 7), ("f", long, 4)], SCHEMAS["keyword_weights"])
+    if part_chars == 4:
+        weights = weights.where("dictionary <> 'f'")  # else a pass for every four characters of it
+    texts = spark.createDataFrame([(1, 5, "CARTÃO crédito cartão"), (2, 5, "pix"), (3, 6, None), (4, 7, "zz" + " b" * 20_000 + " ao"), (5, 8, f"x{long}x")],
+                                  "row long, id long, text string")
+    expected = [(1, 5, "d", 116, 4), (1, 5, "e", 7, 1), (4, 7, "d", 11, 2), (4, 7, "e", 10, 2)] + [(5, 8, "f", 4, 1)] * (part_chars > 4)
+    assert sorted(map(tuple, keyword_join(texts, weights, part_chars).collect())) == expected
+    assert keyword_join(texts, weights.limit(0), part_chars).count() == 0

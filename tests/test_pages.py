@@ -37,6 +37,12 @@ def test_records(spark):
     assert [r.reason for r in rows] == [None, None, "invalid_id", "invalid_id", "missing_id", "missing_id", "missing_id", "invalid_id"]
 
 
+def test_repeated_keys(spark):
+    rows = judged(spark, '[{"id":1,"id":2,"text":"a"},{"id":3,"x":{"y":1,"y":2}}]', '[{"id":4}],"body":2', '[{"id":5,"id":6,"x":NaN}]')
+    assert [(r.kind, r.id, r.text, r.reason) for r in rows] == [
+        ("record", 2, "a", None), ("record", 3, "", None), ("page", None, "", "bad_json"), ("page", None, "", "bad_json")]
+
+
 def test_quarantine_days_are_utc(spark):
     late = dt.datetime(2026, 1, 5, 1, tzinfo=dt.timezone.utc)
     feed = spark.createDataFrame([(1, "financial", 1, 0, " ", "", "", True, late), (1, "financial", 1, 1, "5", "", "", True, late)], SCHEMAS["feed_records"])
