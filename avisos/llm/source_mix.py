@@ -148,9 +148,11 @@ def mix(docs: DataFrame) -> DataFrame:
     its columns and the number of the copy, from 1."""
     copy = unused(docs, "copy")
     names = {c: unused(docs, f"mix_{c}") for c in ("doc_id", "source", "size", "copies")}
-    # A hash tells the sources of equal ids apart: these rows are matched with all documents, so they are kept narrow.
+    # These rows are matched with all documents. They are narrow (a hash tells the sources of equal ids apart) and
+    # written, so that Spark knows their size and shuffles the texts only if they are too many to be sent to all tasks.
     source = F.xxhash64(F.col("source").cast("string"))
     taken = choose_copies(docs).where("copies > 0").select("doc_id", source, F.col("size").cast("int"), F.col("copies").cast("int")).toDF(*names.values())
+    taken = stored(taken, "mix")
     same = (F.col("doc_id").cast("long").eqNullSafe(F.col(names["doc_id"])) & (source == F.col(names["source"]))
             & (count_words(F.col("text")) == F.col(names["size"])))
     return (docs.join(taken, same).select(*[docs[c] for c in docs.columns],
