@@ -28,6 +28,23 @@ def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
     return quarantine_counts(read_table(spark, root, "feed_pages"), read_table(spark, root, "feed_records"))
 
 
+def repeated_deliveries(feed: DataFrame) -> DataFrame:
+    """Records per feed and UTC day, and how many of them had been delivered before:
+    with the text of the delivery before (unchanged) or with another (edited).
+
+    Rows without a valid id are left out; a null text is an empty one.
+    """
+    rows = feed.select("feed", parse_id("id").alias("id"), "fetched_at", "batch_id", "page", "pos", F.coalesce("text", F.lit("")).alias("text"))
+    before = F.lag("text").over(Window.partitionBy("feed", "id").orderBy("fetched_at", "batch_id", "page", "pos", "text"))
+    return (rows.where("id is not null").withColumn("before", before).groupBy("feed", utc_day("fetched_at").alias("day"))
+            .agg(F.count("*").alias("records"), F.count_if(F.col("text") == F.col("before")).alias("unchanged"),
+                 F.count_if(F.col("text") != F.col("before")).alias("edited")))
+
+
+def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    return repeated_deliveries(read_table(spark, root, "feed_records"))
+
+
 def daily_scores(log: DataFrame) -> DataFrame:
     """Per version and UTC day: predictions, their mean and the share left undecided."""
     p = F.col("probability")

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from avisos.plans.monitoring import accuracy_in_use, best_bounds, compare_versions, daily_scores
+from avisos.plans.monitoring import accuracy_in_use, best_bounds, compare_versions, daily_scores, repeated_deliveries
 from avisos.sources.tables import SCHEMAS
 
 DAY = [dt.datetime(2026, 1, d) for d in range(1, 9)]
@@ -37,3 +37,12 @@ def test_best_bounds_equal_brute_force(spark):
 def test_versions_are_compared_on_shared_ids(spark):
     rows = [("a", 1, 1, 0.9, DAY[0]), ("a", 1, 1, 0.1, DAY[1]), ("a", 2, 0, 0.1, DAY[0]), ("b", 1, 1, 0.6, DAY[0]), ("b", 2, 0, 0.2, DAY[0]), ("b", 3, 0, 0.2, DAY[0])]
     assert [tuple(r) for r in compare_versions(spark.createDataFrame(rows * 2, SCHEMAS["holdout_scores"])).collect()] == [("a", "b", 2, 1, 0, 1, 0, 1)]
+
+
+def test_repeated_deliveries(spark):
+    row = lambda feed, i, text, day, pos=0: (1, feed, 1, pos, i, "", text, None, DAY[day])
+    feed = spark.createDataFrame([row("financial", "7", "a", 0), row("financial", " 7 ", "a", 1), row("financial", "7", "A", 1, 1), row("financial", "7", "a", 2),
+                                  row("not_financial", "7", "b", 1), row("financial", "8", None, 0), row("financial", "8", "", 0), row("financial", "x", "a", 0)],
+                                 SCHEMAS["feed_records"])
+    assert {(r.feed, r.day.day, r.records, r.unchanged, r.edited) for r in repeated_deliveries(feed).collect()} == {
+        ("financial", 1, 3, 1, 0), ("financial", 2, 2, 1, 1), ("financial", 3, 1, 0, 1), ("not_financial", 2, 1, 0, 0)}
