@@ -101,16 +101,19 @@ def sync_sink(spark: SparkSession, path: str) -> EpochSink:
                                    "quarantine": QUARANTINE_SCHEMA, "landed": LANDED_SCHEMA})
 
 
-def sync_landed(sink: EpochSink, persisted: DataFrame, state: DataFrame, before: int | None = None) -> None:
-    """Sync the landed batches not yet synced, up to (not with) batch ``before``.
+def sync_landed(sink: EpochSink, persisted: DataFrame, state: DataFrame, complete_only: bool = False) -> None:
+    """Sync the landed batches not yet synced; with ``complete_only`` all but the
+    newest, which may still get more files.
 
     Stored rows, state rows and quarantined rows are committed together.
     """
     done = sink.last_epoch(BATCHES)
     rows = sink.read("landed").drop("epoch")
     rows = rows if done is None else rows.where(F.col("batch_id") > done)
-    rows = rows if before is None else rows.where(F.col("batch_id") < before)
-    last = rows.agg(F.max("batch_id")).first()[0]
+    waiting = [r["batch_id"] for r in rows.select("batch_id").distinct().orderBy(F.desc("batch_id")).limit(2).collect()]
+    if complete_only and waiting:
+        rows = rows.where(F.col("batch_id") < waiting.pop(0))
+    last = waiting[0] if waiting else None
     if last is None:
         return
     ids = persisted.unionByName(sink.read("stored").select("dataset", "id"))
@@ -142,9 +145,7 @@ def start_sync_stream(stream: DataFrame, stored: DataFrame, state: DataFrame, si
             rows = batch.select(*LANDED_SCHEMA.names).withColumn("late", F.coalesce(late, F.lit(False)))
             sink.write(epoch, {"landed": rows.where("not late").drop("late"), "quarantine": rows.where("late").drop("late").withColumn(
                 "reason", F.lit("late part of a synced batch")).select(*QUARANTINE_SCHEMA.names)})
-        newest = sink.read("landed").agg(F.max("batch_id")).first()[0]
-        if newest is not None:
-            sync_landed(sink, persisted, state, before=newest)
+        sync_landed(sink, persisted, state, complete_only=True)
 
     return start_batches(stream, body, checkpoint_path, **trigger)
 
