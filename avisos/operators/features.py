@@ -98,11 +98,19 @@ def block_terms(docs: DataFrame, keys: tuple[str, ...] = ("doc",)) -> DataFrame:
             .unionByName(char_ngrams(docs, keys).withColumn("block", F.lit("char"))))
 
 
+def smooth_idf(n_docs: Column, df: Column) -> Column:
+    return F.log((F.lit(1.0) + n_docs) / (F.lit(1.0) + df)) + F.lit(1.0)
+
+
+def term_weight(tf: Column, idf: Column) -> Column:
+    """Sublinear tf · idf, before the norm."""
+    return (F.lit(1.0) + F.log(tf.cast("double"))) * idf
+
+
 def doc_freq(terms: DataFrame, n_docs: int, min_df: int = MIN_DF) -> DataFrame:
     """(block, term, df, idf) of terms in at least ``min_df`` documents."""
     df = terms.groupBy("block", "term").agg(F.count(F.lit(1)).alias("df")).where(F.col("df") >= min_df)
-    idf = F.log((F.lit(1.0) + F.lit(float(n_docs))) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)
-    return df.withColumn("idf", idf)
+    return df.withColumn("idf", smooth_idf(F.lit(float(n_docs)), F.col("df")))
 
 
 class TooFewTerms(RuntimeError):
@@ -121,7 +129,7 @@ def tfidf(terms: DataFrame, vocab: DataFrame, keys: tuple[str, ...] = ("doc",))
     """(keys, block, term, weight): sublinear tf · idf, L2 per key and block.
     Terms outside the vocabulary are dropped before the norm."""
     joined = terms.join(vocab.select("block", "term", "idf"), ["block", "term"])
-    raw = joined.withColumn("raw", (F.lit(1.0) + F.log(F.col("tf").cast("double"))) * F.col("idf"))
+    raw = joined.withColumn("raw", term_weight(F.col("tf"), F.col("idf")))
     norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(*keys, "block")))
     return raw.select(*keys, "block", "term", (F.col("raw") / norm).alias("weight"))
 

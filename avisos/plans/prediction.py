@@ -44,11 +44,15 @@ def load_model(spark: SparkSession, root: str, version: str = DEFAULT_VERSION):
 
 def load_saved(spark: SparkSession, model_path: str):
     """(features, coefficients, lower, upper) of a trained model, for :func:`predict`.
-    ``model_path``: as in its run-log entry."""
-    folder = model_path.rpartition("/")[0]
-    run = spark.read.parquet(f"{folder}/model_runs").first()
-    fitted = mdl.FittedFeatures(spark.read.parquet(f"{folder}/vocabulary"), spark.read.parquet(f"{folder}/categories"), run["rows"])
-    coefficients = spark.read.parquet(f"{folder}/coefficients").select("block", "term", "weight")
+    ``model_path``: as in its run-log entry. Models of many groups share their
+    tables; the path of such a one ends with its partition, as ``coefficients/seq=7``."""
+    folder, _, name = model_path.rpartition("/")
+    part = ""
+    if name.startswith("seq="):
+        folder, part = folder.rpartition("/")[0], f"/{name}"
+    run = spark.read.parquet(f"{folder}/model_runs{part}").first()
+    fitted = mdl.FittedFeatures(spark.read.parquet(f"{folder}/vocabulary{part}"), spark.read.parquet(f"{folder}/categories{part}"), run["rows"])
+    coefficients = spark.read.parquet(f"{folder}/coefficients{part}").select("block", "term", "weight")
     return fitted, coefficients, run["unknown_lower_bound"], run["unknown_upper_bound"]
 
 

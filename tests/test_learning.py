@@ -2,11 +2,13 @@
 
 import datetime as dt
 
+import numpy as np
 import pytest
 
 from avisos.functions.scores import FINANCIAL, NOT_FINANCIAL, UNKNOWN
 from avisos.operators import features as feat
 from avisos.operators import model as mdl
+from avisos.operators.group_models import newton_logistic
 from avisos.operators.keywords import keyword_join
 from avisos.plans.prediction import load_registered, predict, prediction_json
 from avisos.plans.trained import evaluate_registered, evaluate_trained, predict_with_trained
@@ -103,20 +105,54 @@ def test_no_validation_without_enough_rows(examples, trained):
     assert none.count() == 0 and none.columns == trained.validation.columns
 
 
-def test_one_model_per_app(spark):
+def test_newton_reaches_the_minimum():
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(40, 90)) * (rng.random((40, 90)) < 0.2)
+    labels = (rng.random(40) < 0.3).astype(float)
+    costs = rng.uniform(0.5, 3.0, 40)
+    a, bias = newton_logistic(x @ x.T, labels, costs)
+    weights = x.T @ a
+    missed = costs * (1 / (1 + np.exp(-(x @ weights + bias))) - labels)
+    # The gradient of the objective in the weights and in the intercept.
+    assert np.abs(weights + x.T @ missed).max() < 1e-8 and abs(missed.sum()) < 1e-8
+
+
+@pytest.mark.parametrize("task_rows", [2_000, 0])
+def test_one_model_per_app(spark, task_rows):
     apps = {"A ": (PAID, OTHER), "b": (PAID, OTHER), "few": (PAID, OTHER[:1]),
             "apart": ([c * 5 for c in "abcdef"], [c * 5 for c in "ghijkl"])}
     rows = [(dataset, "raw", str(100 * n + 10 * k + j), app, text, "", NOW) for n, (app, sets) in enumerate(apps.items())
             for k, (dataset, texts) in enumerate(zip(("financial", "not_financial"), sets)) for j, text in enumerate(texts)]
     run_dir = new_run_dir(spark, "test")
     registry = spark.createDataFrame([(7, "b", "1.0.0", "", "", "", "", 1, False)], SCHEMAS["model_registry"])
-    scored = train_each_app(spark, spark.createDataFrame(rows, SCHEMAS["stored_notifications"]), registry, run_dir)
+    scored = train_each_app(spark, spark.createDataFrame(rows, SCHEMAS["stored_notifications"]), registry, run_dir, task_rows=task_rows)
     assert {(r.app_key, r["count"]) for r in scored.groupBy("app_key").count().collect()} == {("a", 12), ("b", 12)}
     assert scored.where("(probability > 0.5) != (label = 1)").count() == 0
     entries = spark.read.parquet(f"{run_dir}/registry").collect()
     assert {r.model_key for r in entries} == {"a", "b"} and len({r.seq for r in entries} - {7}) == 2
     assert {tuple(r) for r in spark.read.parquet(f"{run_dir}/skipped_groups").collect()} == {
         ("few", "too few rows of a class"), ("apart", "texts share no terms")}
+    # The saved model of an app gives the probabilities of its fit.
+    texts = spark.createDataFrame([(100 + 10 * k + j, text, "b") for k, texts in enumerate((PAID, OTHER)) for j, text in enumerate(texts)],
+                                  "id long, norm string, app_name string")
+    fitted, coefficients, _, _ = load_registered(spark.read.parquet(f"{run_dir}/registry"), "b")
+    again = {r.id: r.probability for r in mdl.linear_probability(texts, fitted, coefficients, ("id",)).collect()}
+    assert again == pytest.approx({r.id: r.probability for r in scored.where("app_key = 'b'").collect()}, abs=1e-9)
+
+
+def test_apps_fitted_together_equal_single_fits(spark):
+    """Groups of different size and balance, repeated rows, and app names that differ in case only."""
+    words = "compra pix loja mercado filme oferta hoje novo banco conta".split()
+    rows = []
+    for app, n in (("x", 15), ("y", 40), ("Y", 21)):
+        for k in range(n):
+            text = " ".join(words[(k * j + len(rows)) % 10] for j in (1, 3, 7))
+            rows += [("financial" if k % 3 else "not_financial", "raw", str(len(rows)), app, text, "", NOW)] * (1 + (k == 5))
+    stored = spark.createDataFrame(rows, SCHEMAS["stored_notifications"])
+    together, single = ([tuple(r) for r in train_each_app(spark, stored, empty_table(spark, "model_registry"), new_run_dir(spark, "test"), task_rows=limit)
+                         .orderBy("app_key", "id").collect()] for limit in (2_000, 0))
+    assert [r[:3] for r in together] == [r[:3] for r in single] and len(together) == len(rows)
+    assert [r[3] for r in together] == pytest.approx([r[3] for r in single], abs=1e-6)
 
 
 @pytest.mark.parametrize("part_chars", [4, 1_000_000])
