@@ -9,6 +9,9 @@ and performs its writes below a run folder in the shared folder:
 * ``sync_state``: one state row per dataset and processed batch;
 * ``quarantine``: landed rows whose id is not a valid integer.
 
+The three become visible together, with the run's commit (see
+:mod:`avisos.streaming.sinks`).
+
 The other functions are jobs of (spark, root) built on it.
 """
 
@@ -27,38 +30,38 @@ from avisos.plans import sql_rules as R
 from avisos.session import new_run_dir, stored as keep_table
 from avisos.sources.stored import stored_ids, valid_feed_rows
 from avisos.sources.tables import SCHEMAS, empty_table, read_or_empty, read_table, table_path
+from avisos.streaming.sinks import EpochSink
+
+
+RUNS = "sync runs"  # commits under this name are numbered from 0
 
 
 @dataclass
 class SyncRun:
-    run_dir: str
-    stored_path: str
-    state_path: str
-    quarantine_path: str
+    sink: EpochSink
     written: int
     latest: DataFrame
 
 
+def run_sink(spark: SparkSession, folder: str) -> EpochSink:
+    """The parts that sync runs write below ``folder``."""
+    return EpochSink(spark, folder, {"stored": STORED_SCHEMA, "sync_state": STATE_SCHEMA, "quarantine": QUARANTINE_SCHEMA})
+
+
 def run_sync(spark: SparkSession, feed: DataFrame, stored: DataFrame, state: DataFrame,
              run_dir: str, *, skip_recorded: bool = True) -> SyncRun:
     """Sync ``feed`` against the ``stored`` sets (raw stored schema, ids as
-    text) and ``state``; writes below ``run_dir``."""
+    text) and ``state``; writes below ``run_dir``. A run that breaks off leaves
+    nothing that readers see, so it can simply be started again."""
     out = sync_batches(feed, stored_ids(stored), state, skip_recorded=skip_recorded,
                        materialize=lambda df: keep_table(df, "sync"))
-    stored_path = f"{run_dir}/stored"
-    before = read_or_empty(spark, stored_path, STORED_SCHEMA).count()
-    state_path = f"{run_dir}/sync_state"
-    quarantine_path = f"{run_dir}/quarantine"
-
-    rows = out.stored
-    (rows.repartitionByRange("dataset", "split", "id")
-     .sortWithinPartitions("dataset", "split", "id")
-     .write.mode("append").partitionBy("dataset", "split").parquet(stored_path))
-    out.quarantine.write.mode("append").parquet(quarantine_path)
-    out.state.select(*STATE_COLUMNS).write.mode("append").parquet(state_path)
-    run = SyncRun(run_dir, stored_path, state_path, quarantine_path, 0, out.latest)
-    run.written = read_stored(spark, run).count() - before
-    return run
+    sink = run_sink(spark, run_dir)
+    last = sink.last_epoch(RUNS)
+    number = 0 if last is None else last + 1
+    ordered = out.stored.repartitionByRange("dataset", "split", "id").sortWithinPartitions("dataset", "split", "id")
+    sink.write(number, {"stored": ordered, "sync_state": out.state.select(*STATE_COLUMNS), "quarantine": out.quarantine},
+               partition_by={"stored": ["dataset", "split"]}, stream=RUNS)
+    return SyncRun(sink, sink.read("stored").where(F.col("epoch") == number).count(), out.latest)
 
 
 def continue_sync(spark: SparkSession, feed: DataFrame, folder: str, stored: DataFrame | None = None,
@@ -74,9 +77,9 @@ def continue_sync(spark: SparkSession, feed: DataFrame, folder: str, stored: Dat
     state = empty_table(spark, "sync_state") if state is None else state
     imported = read_or_empty(spark, f"{folder}/imported", IMPORTED_SCHEMA)
     stored = stored.unionByName(imported.withColumn("id", F.col("id").cast("string")), allowMissingColumns=True)
-    earlier = read_or_empty(spark, f"{folder}/stored", STORED_SCHEMA)
-    recorded = read_or_empty(spark, f"{folder}/sync_state", STATE_SCHEMA)
-    return run_sync(spark, feed, with_rows(stored, earlier), state.select(*STATE_COLUMNS).unionByName(recorded), folder)
+    sink = run_sink(spark, folder)
+    recorded = sink.read("sync_state").select(*STATE_COLUMNS)
+    return run_sync(spark, feed, with_rows(stored, sink.read("stored")), state.select(*STATE_COLUMNS).unionByName(recorded), folder)
 
 
 STORED_SCHEMA = T.StructType([
@@ -109,11 +112,11 @@ QUARANTINE_SCHEMA = T.StructType([
 
 def read_stored(spark: SparkSession, run: SyncRun) -> DataFrame:
     """Rows a run stored (the written partitions, read back)."""
-    return spark.read.schema(STORED_SCHEMA).parquet(run.stored_path).select(*STORED_COLUMNS)
+    return run.sink.read("stored").select(*STORED_COLUMNS)
 
 
 def read_state(spark: SparkSession, run: SyncRun) -> DataFrame:
-    return spark.read.schema(STATE_SCHEMA).parquet(run.state_path).select(*STATE_COLUMNS)
+    return run.sink.read("sync_state").select(*STATE_COLUMNS)
 
 
 def _inputs(spark: SparkSession, root: str):
@@ -142,7 +145,7 @@ def summarize(spark: SparkSession, run: SyncRun) -> DataFrame:
         F.count(F.lit(1)).alias("records_written"),
         F.count_if(F.col("split") == "raw").alias("raw_written"),
         F.count_if(F.col("split") == "test").alias("test_written"))
-    rejected = (spark.read.schema(QUARANTINE_SCHEMA).parquet(run.quarantine_path).groupBy(F.col("feed").alias("dataset"))
+    rejected = (run.sink.read("quarantine").groupBy(F.col("feed").alias("dataset"))
                 .agg(F.count(F.lit(1)).alias("rejected")))
     state = final_state(run.latest, read_state(spark, run))
     zero = F.lit(0).cast("bigint")

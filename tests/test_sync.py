@@ -13,6 +13,7 @@ from avisos.session import new_run_dir
 from avisos.sources.stored import read_csv_sets
 from avisos.sources.tables import SCHEMAS, empty_table
 from avisos.streaming.feeds import landed_stream
+from avisos.streaming.sinks import EpochSink
 
 NOW = dt.datetime(2026, 1, 5)
 
@@ -85,6 +86,21 @@ def test_a_store_starts_empty_and_goes_on(spark, tmp_path):
     assert continue_sync(spark, more, str(tmp_path / "store")).written == 1
 
 
+def test_a_run_that_broke_off_leaves_nothing(spark, tmp_path, monkeypatch):
+    feed = feed_of(spark, *[(1, "financial", 1, k, str(10 + k), "") for k in range(4)], (1, "financial", 1, 4, "x", ""))
+    store = str(tmp_path / "store")
+    def write(sink, epoch, parts, **_):
+        parts["stored"].write.partitionBy("dataset", "split").parquet(f"{sink.path}/stored/epoch={epoch}/attempt=lost")
+        raise OSError("lost")
+    with monkeypatch.context() as broken:
+        broken.setattr(EpochSink, "write", write)
+        with pytest.raises(OSError):
+            continue_sync(spark, feed, store)
+    run = continue_sync(spark, feed, store)
+    assert run.written == 4 and run.sink.read("quarantine").count() == 1
+    assert abs(read_state(spark, run).where("dataset = 'financial'").first().holdout_remainder - 0.8) < 1e-9
+
+
 def test_sets_kept_as_csv(spark, tmp_path):
     (tmp_path / "test").mkdir()
     (tmp_path / "test" / "not_classified.csv").write_text('id,app_name,text,is_financial_transaction\n5,app,"two ""quoted""\nlines, one text",\n', encoding="utf-8")
