@@ -1,6 +1,7 @@
 """Features, training, saved models and prediction on small made-up notifications."""
 
 import datetime as dt
+import re
 
 import numpy as np
 import pytest
@@ -43,6 +44,28 @@ def test_tfidf(spark):
                        (2, "ab"): 0.4813, (2, "cd"): 0.6198, (2, "ab cd"): 0.6198, (3, "ab"): 1.0}
 
 
+def test_texts_weighted_in_their_rows_equal_tfidf(spark):
+    texts = [(k, text, app) for k, (text, app) in enumerate([("ab ab cd", "x"), ("ab cd", None), ("ab x", "y"), ("", "x"), ("ééé ab, cd", "x")])]
+    docs = spark.createDataFrame(texts, "doc long, norm string, app_name string")
+    terms = feat.block_terms(docs)
+    vocab = feat.doc_freq(terms, 5)
+    rows = feat.weigh_texts(docs, vocab, ("doc",), ("block", "term")).selectExpr("doc", "inline(arrays_zip(block, term, weight))")
+    expected = {(r.doc, r.block, r.term): r.weight for r in feat.tfidf(terms, vocab).collect()}
+    assert {(r.doc, r.block, r.term): r.weight for r in rows.collect()} == pytest.approx(expected) and expected
+
+
+def shuffled_by(df, key: str) -> bool:
+    """Whether rows move between tasks by ``key`` to compute ``df``."""
+    return re.search(rf"hashpartitioning\([^)]*\b{key}#", df._jdf.queryExecution().executedPlan().toString()) is not None
+
+
+def test_terms_of_a_text_stay_in_its_row(spark, examples):
+    """A row per document and term is many times the size of the texts, so none may be shuffled."""
+    fitted, docs, terms = mdl.fit_features(examples, _keep)
+    assert not shuffled_by(terms, "doc")
+    assert not shuffled_by(mdl.vectors(docs, fitted)[0], "doc")
+
+
 def test_char_ngrams_stay_inside_padded_words(spark):
     docs = spark.createDataFrame([(1, "ab ab c")], "doc long, norm string")
     assert {(r.term, r.tf) for r in feat.char_ngrams(docs).collect()} == {(" ab", 2), ("ab ", 2), (" ab ", 2), (" c ", 1)}
