@@ -81,9 +81,9 @@ def doc_freq(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _tfidf_block(spark: SparkSession, root: str, block: str) -> DataFrame:
-    fitted, _, terms = _fitted(spark, root)
-    weights = feat.tfidf(terms.where(F.col("block") == block), fitted.vocab)
-    return weights.select("doc", "term", "weight")
+    fitted, docs, _ = _fitted(spark, root)
+    weights = feat.weigh_texts(docs, fitted.vocab.where(F.col("block") == block), ("doc",), ("term",))
+    return weights.select("doc", F.inline(F.arrays_zip("term", "weight")))
 
 
 def tfidf_word(spark: SparkSession, root: str) -> DataFrame:
