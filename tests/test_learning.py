@@ -9,6 +9,7 @@ import pytest
 from avisos.functions.scores import FINANCIAL, NOT_FINANCIAL, UNKNOWN
 from avisos.operators import features as feat
 from avisos.operators import model as mdl
+from avisos.operators import solver
 from avisos.operators.group_models import newton_logistic
 from avisos.operators.keywords import keyword_join
 from avisos.plans.prediction import load_registered, predict, prediction_json
@@ -140,6 +141,23 @@ def test_newton_reaches_the_minimum():
     assert np.abs(weights + x.T @ missed).max() < 1e-8 and abs(missed.sum()) < 1e-8
 
 
+def test_large_fits_reach_the_minimum_in_few_jobs(spark, monkeypatch):
+    """More rows than the sample that the solver starts from, in several partitions."""
+    monkeypatch.setattr(solver, "CLASS_SAMPLE", 80)
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(400, 60)) * (rng.random((400, 60)) < 0.2)
+    labels, costs = (rng.random(400) < 0.3).astype(int), rng.uniform(0.5, 3.0, 400)
+    rows = [(k, int(labels[k]), float(costs[k]), np.flatnonzero(v).tolist(), v[v != 0].tolist()) for k, v in enumerate(x)]
+    table = spark.createDataFrame(rows, "doc long, label int, cost double, indices array<int>, values array<double>").repartition(3)
+    spark.sparkContext.setJobGroup("large fit", "")
+    weights, intercept = solver.minimise(table, 60)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("large fit")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    missed = costs * (1 / (1 + np.exp(-(x @ weights + intercept))) - labels)
+    assert np.abs(weights + x.T @ missed).max() < 1e-6 and abs(missed.sum()) < 1e-6
+    assert 0 < len(jobs) < 150
+
+
 @pytest.mark.parametrize("task_rows", [2_000, 0])
 def test_one_model_per_app(spark, task_rows):
     apps = {"A ": (PAID, OTHER), "b": (PAID, OTHER), "few": (PAID, OTHER[:1]),
