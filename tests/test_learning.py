@@ -65,6 +65,8 @@ def test_terms_of_a_text_stay_in_its_row(spark, examples):
     fitted, docs, terms = mdl.fit_features(examples, _keep)
     assert not shuffled_by(terms, "doc")
     assert not shuffled_by(mdl.vectors(docs, fitted)[0], "doc")
+    weights = spark.createDataFrame([("word", "pix", 1.0), ("bias", "", 0.5)], "block string, term string, weight double")
+    assert not shuffled_by(mdl.linear_probability(docs, fitted, weights, ("doc",)), "doc")
 
 
 def test_char_ngrams_stay_inside_padded_words(spark):
