@@ -3,9 +3,9 @@
 An exact set-similarity join over the words of lines. The words of a line are
 ordered from rare to frequent. Two lines that are similar enough must share one of
 their first words (prefix filter), have similar sizes (length filter) and enough
-words left after the shared one (positional filter). Each line also has 128 bits,
-every word flipping one of them; lines with many differing bits have many differing
-words. Lines that pass these filters with another one are compared by their Jaccard
+words left after the shared one (positional filter). Each line also has 64 bits, or
+128 if it is long, every word flipping one of them; lines with many differing bits have
+many differing words. Lines that pass these filters with another one are compared by their Jaccard
 similarity.
 
 Words are counted in a table that grows with the documents, by some bits of their
@@ -33,6 +33,7 @@ COUNTS_PER_DOCUMENT = 32
 PART = 1 << 16  # counts that are added up at once
 COUNT_BITS = (16, 25)  # least and most; beyond, more words share a count and more lines are compared
 WANTED_BITS = (16, 27)  # likewise for the table of lines whose words are fetched
+SHORT_LINE = 32  # most words of a line that 64 bits tell apart from others
 BLOCK_LINES = 4_000  # lines of a group compared in one task; larger groups are dealt to blocks
 
 
@@ -143,19 +144,37 @@ def count_levels(counted: DataFrame, count_bits: int) -> np.ndarray:
 
 
 def flipped_bits(codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """128 bits of each line, in two rows of 64: every word flips one of them."""
+    """128 bits of each line, in two rows of 64: every word flips one of them. Short lines
+    have both rows joined in the first; the second is empty and takes no room in a shuffle."""
     bits = np.uint64(1) << (codes >> np.uint64(58))
     halves = np.stack([np.where(codes >> np.uint64(57) & np.uint64(1) == half, bits, np.uint64(0)) for half in (0, 1)])
-    return np.bitwise_xor.reduceat(halves, bounds[:-1], axis=1) if len(codes) else halves
+    if not len(codes):
+        return halves
+    first, second = np.bitwise_xor.reduceat(halves, bounds[:-1], axis=1)
+    short = np.diff(bounds) <= SHORT_LINE
+    return np.stack([np.where(short, first ^ second, first), np.where(short, np.uint64(0), second)])
+
+
+def pack_places(codes: np.ndarray, size: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(post, place): 40 bits of a word, followed by the size of its line and the word's
+    place in it. Sizes of 4,096 or more do not fit; then ``place``, else 0, has the size
+    times 2**32, plus the place."""
+    fits = size < 4096
+    post = codes >> np.uint64(24) << np.uint64(24) | np.where(fits, size << 12 | at, 0).astype(np.uint64)
+    return post, np.where(fits, 0, size << 32 | at)
+
+
+def unpack_places(post: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(word, place), where each place is the size of the line times 2**32, plus the place of the word."""
+    return (post.view(np.uint64) >> np.uint64(24)).astype(np.int64), np.where(place == 0, (post >> 12 & 4095) << 32 | post & 4095, place)
 
 
 def find_prefixes(texts: DataFrame, counts: np.ndarray) -> DataFrame:
-    """(word, key, flips, more_flips, place): the first words of each line, rare ones first, as
+    """(post, key, flips, more_flips, place): the first words of each line, rare ones first, as
     many as two similar lines must share one of. Lines repeated within a task
     give theirs once.
 
-    flips, more_flips: see ``flipped_bits``; place: the size of the line times 2**32,
-    plus the place of the word.
+    flips, more_flips: see ``flipped_bits``; post, place: see ``pack_places``.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,17 +190,20 @@ def find_prefixes(texts: DataFrame, counts: np.ndarray) -> DataFrame:
                 flips = flipped_bits(codes, bounds)
                 first = (at <= size[of] - np.ceil(SIMILARITY * size[of] - 1e-9)) & (counts[slots(codes, counts)] > 0)
                 of = of[first]
-                columns = [codes[first] >> np.uint64(24), lines.key[chosen][of], *flips[:, of], size[of] << 32 | at[first]]
-                yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in columns], ["word", "key", "flips", "more_flips", "place"])
+                post, place = pack_places(codes[first], size[of], at[first])
+                columns = [post, lines.key[chosen][of], *flips[:, of], place]
+                yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in columns], ["post", "key", "flips", "more_flips", "place"])
 
-    return texts.select("text").mapInArrow(run, "word long, key long, flips long, more_flips long, place long")
+    return texts.select("text").mapInArrow(run, "post long, key long, flips long, more_flips long, place long")
 
 
 def _may_match(flips: list[np.ndarray], size: np.ndarray, at: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Whether lines ``a`` and ``b``, which share the words at ``at``, can be similar enough."""
     both = size[a] + size[b]
     need = np.ceil(SIMILARITY / (1 + SIMILARITY) * both - 1e-9)
-    differ = sum(np.bitwise_count((x[a] ^ x[b]).view(np.uint64)).astype(int) for x in flips)
+    first, second = ((x[a] ^ x[b]).view(np.uint64) for x in flips)
+    short = np.minimum(size[a], size[b]) <= SHORT_LINE
+    differ = np.bitwise_count(np.where(short, first ^ second, first)).astype(int) + np.where(short, 0, np.bitwise_count(second))
     return ((np.minimum(size[a], size[b]) >= SIMILARITY * np.maximum(size[a], size[b]) - 1e-9)
             & (np.minimum(size[a] - at[a], size[b] - at[b]) >= need) & (differ <= both - 2 * need))
 
@@ -224,7 +246,9 @@ def find_partners(posts: DataFrame) -> DataFrame:
         held = [np.zeros(0, np.int64)] * 5
         large = None  # the word of a group that is passed on as it comes
         for batch in batches:
-            rows = [np.concatenate((x, y.to_numpy())) for x, y in zip(held, batch.columns)]
+            post, *others, place = (x.to_numpy() for x in batch.columns)
+            word, place = unpack_places(post, place)
+            rows = [np.concatenate((x, y)) for x, y in zip(held, [word, *others, place])]
             word = rows[0]
             if large is not None:
                 same = int(np.searchsorted(word != large, True))
@@ -242,7 +266,7 @@ def find_partners(posts: DataFrame) -> DataFrame:
         if len(held[0]):
             yield check(held)
 
-    return posts.repartition("word").sortWithinPartitions("word").mapInArrow(run, "group long, key long, place long")
+    return posts.repartition(F.shiftrightunsigned("post", 24)).sortWithinPartitions("post").mapInArrow(run, "group long, key long, place long")
 
 
 def _whole_group(word: int, rows: list[np.ndarray]) -> pa.RecordBatch:
@@ -260,6 +284,12 @@ def wanted_keys(keys: DataFrame) -> np.ndarray:
     return table
 
 
+def may_be_wanted(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Whether the bit of each key is set in the table of ``wanted_keys``: so for all keys in it, and a few others."""
+    place = keys.view(np.uint64) & np.uint64(8 * len(wanted) - 1)
+    return (wanted[(place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
 def find_sets(texts: DataFrame, keys: DataFrame) -> DataFrame:
     """(key, words) of the lines whose key is in ``keys``. Within a pair of lines
     half a hash tells words apart, which halves what is shuffled."""
@@ -270,8 +300,7 @@ def find_sets(texts: DataFrame, keys: DataFrame) -> DataFrame:
         for batch in batches:
             for words in split_words(batch.column("text")):
                 lines = Lines(words)
-                place = lines.key & np.uint64(8 * len(wanted) - 1)
-                kept = np.flatnonzero(wanted[(place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8) & 1)
+                kept = np.flatnonzero(may_be_wanted(lines.key, wanted))
                 kept = kept[_fresh(lines.key[kept], seen)]
                 codes, _, bounds = lines.sets(kept)
                 codes = (codes >> np.uint64(32)).astype(np.uint32).view(np.int32)
@@ -398,11 +427,21 @@ def dedup_lines(docs: DataFrame, removed: str | None = None) -> DataFrame:
     stay as they are, and no document is dropped.
     """
     of, text_hash, lines = (unused(docs, x) for x in ("of", "text_hash", "lines"))
-    drop = repeated_lines(docs).toDF(of, text_hash, lines)
+    drop = stored(repeated_lines(docs).toDF(of, text_hash, lines), "line-dedup")
     text = F.col("text").cast("string")
+    wanted = wanted_keys(drop.select(F.xxhash64(of, text_hash).alias("key")))
+
+    @F.arrow_udf("boolean")
+    def may_change(keys: pa.Array) -> pa.Array:
+        return pa.array(may_be_wanted(keys.to_numpy(), wanted))
+
+    # Only documents that lose lines have to meet their line numbers; the others stay where they are.
+    changes = may_change(F.xxhash64(F.col("doc_id").cast("long"), F.xxhash64(text)))
     kept = F.array_join(F.filter(F.split(text, "\n"), lambda _, at: ~F.array_contains(lines, at)), "\n")
     columns = [F.when(F.col(lines).isNull(), text).otherwise(kept).alias(c) if c == "text" else docs[c] for c in docs.columns]
+    whole = [text.alias(c) if c == "text" else docs[c] for c in docs.columns]
     if removed:
         columns.append(F.coalesce(F.size(lines), F.lit(0)).cast("long").alias(removed))
+        whole.append(F.lit(0).cast("long").alias(removed))
     same = F.col("doc_id").cast("long").eqNullSafe(F.col(of)) & (F.xxhash64(text) == F.col(text_hash))
-    return docs.join(drop, same, "left").select(*columns)
+    return docs.where(changes).join(drop, same, "left").select(*columns).union(docs.where(~changes).select(*whole))

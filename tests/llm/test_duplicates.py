@@ -163,6 +163,22 @@ def test_lines_repeated_in_several_tasks_stay_in_their_groups(spark, largest_cel
     assert largest_cells == [2]
 
 
+def test_short_lines_take_half_the_bits_and_still_match_long_ones(spark):
+    words = [f"w{k}" for k in range(line_dedup.SHORT_LINE + 3)]
+    lines = [" ".join(words), " ".join(words[:-5]), " ".join(words[:9])]
+    docs = spark.createDataFrame([*enumerate(lines)], DOCS)
+    posts = line_dedup.find_prefixes(docs, np.ones(1 << 16, np.uint8)).selectExpr("post >> 12 & 4095 size", "more_flips <> 0 more", "place").distinct()
+    assert {tuple(r) for r in posts.collect()} == {(35, True, 0), (30, False, 0), (9, False, 0)}
+    assert [r.doc_id for r in line_dedup.dedup_lines(docs).where("text = ''").collect()] == [1]
+
+
+def test_places_in_lines_of_any_size():
+    codes, size, at = np.array([~np.uint64(0), 1 << 40, 5], np.uint64), np.array([4095, 4096, 1 << 20]), np.array([800, 0, 70_000])
+    word, place = line_dedup.unpack_places(*(x.view(np.int64) for x in line_dedup.pack_places(codes, size, at)))
+    assert word.tolist() == [(1 << 40) - 1, 1 << 16, 0]
+    assert (place >> 32).tolist() == size.tolist() and (place & 0xFFFFFFFF).tolist() == at.tolist()
+
+
 def test_lines_of_an_empty_table_and_clashing_names(spark):
     docs = spark.createDataFrame([(1, "a b c d e\na b c d e", 7)], "doc_id long, text string, lines int")
     assert [tuple(r) for r in line_dedup.dedup_lines(docs).collect()] == [(1, "a b c d e", 7)]
