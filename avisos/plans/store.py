@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from avisos.operators.feed import dataset_frame
 from avisos.plans.sync import IMPORTED_SCHEMA, continue_sync, read_state, read_stored
-from avisos.session import new_run_dir, stored as keep_table
+from avisos.session import held, new_run_dir, stored as keep_table
 from avisos.sources.stored import load_stored, read_csv_sets
 from avisos.sources.tables import read_table
 
@@ -32,7 +32,9 @@ def sync_by_batch(spark: SparkSession, feed: DataFrame, store: str) -> DataFrame
     """Sync the batches of ``feed`` into ``store`` one run after the other, as they
     would land. One row per run and dataset: rows stored by split, and the mark and
     carry after the run."""
-    batches = feed.select("batch_id").distinct().orderBy("batch_id")
+    # In the order of the batches, each run reads its own rows and no others.
+    feed = keep_table(feed.repartitionByRange("batch_id", "id").sortWithinPartitions("batch_id", "id"), "landed")
+    batches = held(feed.select("batch_id").distinct().orderBy("batch_id"))
     run = None
     for batch in batches.collect():
         run = continue_sync(spark, feed.where(F.col("batch_id") == batch["batch_id"]), store)

@@ -83,7 +83,10 @@ def test_a_store_starts_empty_and_goes_on(spark, tmp_path):
     assert continue_sync(spark, feed, str(tmp_path / "store")).written == 5
     assert continue_sync(spark, feed, str(tmp_path / "store")).written == 0
     more = feed.union(feed_of(spark, (2, "financial", 1, 0, "14", ""), (2, "financial", 1, 1, "15", "")))
-    assert continue_sync(spark, more, str(tmp_path / "store")).written == 1
+    run = continue_sync(spark, more, str(tmp_path / "store"))
+    assert run.written == 1
+    # The commits are known once the store is opened; later steps do not read their files again.
+    assert not [f for f in run.sink.read("stored").inputFiles() if "/commits/" in f]
 
 
 def test_a_run_that_broke_off_leaves_nothing(spark, tmp_path, monkeypatch):
