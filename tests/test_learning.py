@@ -1,16 +1,20 @@
 """Features, training, saved models and prediction on small made-up notifications."""
 
 import datetime as dt
+import os
 import re
+import subprocess
+import sys
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from avisos.functions.scores import FINANCIAL, NOT_FINANCIAL, UNKNOWN
 from avisos.operators import features as feat
 from avisos.operators import model as mdl
 from avisos.operators import solver
-from avisos.operators.group_models import newton_logistic
+from avisos.operators.group_models import _solve_group, newton_logistic
 from avisos.operators.keywords import keyword_join
 from avisos.plans.prediction import load_registered, predict, prediction_json
 from avisos.plans.trained import evaluate_registered, evaluate_trained, predict_with_trained
@@ -131,6 +135,15 @@ def test_no_validation_without_enough_rows(examples, trained):
     assert none.count() == 0 and none.columns == trained.validation.columns
 
 
+@pytest.mark.parametrize("function", [solver.curvature, _solve_group])
+def test_functions_of_tasks_need_no_installed_library(function, tmp_path):
+    """Executors get the code of the solvers with the job."""
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    load = "import pickle, sys; assert callable(pickle.load(sys.stdin.buffer))"
+    done = subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(function), cwd=tmp_path, env=env, capture_output=True)
+    assert done.returncode == 0, done.stderr.decode()
+
+
 def test_newton_reaches_the_minimum():
     rng = np.random.default_rng(3)
     x = rng.normal(size=(40, 90)) * (rng.random((40, 90)) < 0.2)
