@@ -135,7 +135,7 @@ def test_no_validation_without_enough_rows(examples, trained):
     assert none.count() == 0 and none.columns == trained.validation.columns
 
 
-@pytest.mark.parametrize("function", [solver.curvature, _solve_group])
+@pytest.mark.parametrize("function", [solver.curvature, solver.drawn, _solve_group])
 def test_functions_of_tasks_need_no_installed_library(function, tmp_path):
     """Executors get the code of the solvers with the job."""
     env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
