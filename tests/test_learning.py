@@ -223,3 +223,14 @@ def test_keywords(spark, part_chars):
     expected = [(1, 5, "d", 116, 4), (1, 5, "e", 7, 1), (4, 7, "d", 11, 2), (4, 7, "e", 10, 2)] + [(5, 8, "f", 4, 1)] * (part_chars > 4)
     assert sorted(map(tuple, keyword_join(texts, weights, part_chars).collect())) == expected
     assert keyword_join(texts, weights.limit(0), part_chars).count() == 0
+
+
+def test_predictions_join_rows_without_their_texts(spark, trained):
+    """Texts are long and repeat, so only ids and text keys are joined to the scores."""
+    rows = spark.createDataFrame([(1, "banco", PAID[0]), (2, None, " "), (3, "", None)], "id long, app_name string, text string")
+    found = predict(rows, *load_registered(trained.registry_entry))
+    assert {r.id: r.label == UNKNOWN and r.confidence == 0.0 for r in found.collect()} == {1: False, 2: True, 3: True}
+    node = found._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() != "Join":
+        node = node.children().apply(0)
+    assert re.findall(r"[a-z_]+(?=#)", node.children().apply(0).output().mkString(" ")) == ["id", "tkey"]
