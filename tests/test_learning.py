@@ -81,6 +81,8 @@ def test_char_ngrams_stay_inside_padded_words(spark):
 def test_rows_are_numbered_in_order(spark):
     numbered = feat.number_rows(spark.range(1000).selectExpr("(id * 7) % 1000 AS x"), ["x"], "n")
     assert numbered.where("n != x + 1").count() == 0 and numbered.count() == 1000
+    # A window over the rows would hold all rows of a partition in memory.
+    assert "row_number" not in numbered._jdf.queryExecution().optimizedPlan().toString()
 
 
 def test_saved_model_gives_the_probabilities_of_the_fit(examples, trained):
