@@ -236,3 +236,6 @@ def test_predictions_join_rows_without_their_texts(spark, trained):
     while node.nodeName() != "Join":
         node = node.children().apply(0)
     assert re.findall(r"[a-z_]+(?=#)", node.children().apply(0).output().mkString(" ")) == ["id", "tkey"]
+    # Nor are the texts joined to their scores.
+    scores = node.children().apply(1).toString()
+    assert "Join" not in scores[:scores.index("FlatMapCoGroupsInArrow")]
