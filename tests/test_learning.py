@@ -16,7 +16,7 @@ from avisos.operators import model as mdl
 from avisos.operators import solver
 from avisos.operators.group_models import _solve_group, newton_logistic
 from avisos.operators.keywords import keyword_join
-from avisos.plans.prediction import load_registered, predict, prediction_json
+from avisos.plans.prediction import load_registered, predict, prediction_json, text_key
 from avisos.plans.trained import evaluate_registered, evaluate_trained, predict_with_trained
 from avisos.plans.training import train_each_app, train_on, validate, _keep
 from avisos.session import new_run_dir
@@ -239,3 +239,8 @@ def test_predictions_join_rows_without_their_texts(spark, trained):
     # Nor are the texts joined to their scores.
     scores = node.children().apply(1).toString()
     assert "Join" not in scores[:scores.index("FlatMapCoGroupsInArrow")]
+
+
+def test_json_of_predictions_shuffles_short_keys(spark):
+    keys = spark.createDataFrame([("a", "b"), ("ab", "")], "text string, app_name string").select(text_key("text", "app_name").alias("k")).collect()
+    assert len({bytes(r.k) for r in keys}) == 2 and {len(r.k) for r in keys} == {16}
