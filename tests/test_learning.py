@@ -73,6 +73,14 @@ def test_terms_of_a_text_stay_in_its_row(spark, examples):
     assert not shuffled_by(mdl.linear_probability(docs, fitted, weights, ("doc",)), "doc")
 
 
+def test_holdout_examples_are_scored_without_a_join_to_their_scores(spark, examples, trained):
+    fitted, coefficients, *_ = load_registered(trained.registry_entry)
+    scored = mdl.score_examples(examples.union(examples), fitted, coefficients, _keep)
+    assert sorted((r.id, r.label) for r in scored.collect()) == sorted((r.id, r.label) for r in examples.union(examples).collect())
+    plan = scored._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan[:plan.index("FlatMapCoGroupsInArrow")]
+
+
 def test_char_ngrams_stay_inside_padded_words(spark):
     docs = spark.createDataFrame([(1, "ab ab c")], "doc long, norm string")
     assert {(r.term, r.tf) for r in feat.char_ngrams(docs).collect()} == {(" ab", 2), ("ab ", 2), (" ab ", 2), (" c ", 1)}
