@@ -82,7 +82,7 @@ def doc_freq(spark: SparkSession, root: str) -> DataFrame:
 
 def _tfidf_block(spark: SparkSession, root: str, block: str) -> DataFrame:
     fitted, docs, _ = _fitted(spark, root)
-    weights = feat.weigh_texts(docs, fitted.vocab.where(F.col("block") == block), ("doc",), ("term",))
+    weights = feat.weigh_texts(docs, fitted.vocab.where(F.col("block") == block), ("doc",), ("term",), (block,))
     return weights.select("doc", F.inline(F.arrays_zip("term", "weight")))
 
 

@@ -7,9 +7,11 @@ import subprocess
 import sys
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
 
+from avisos.functions import terms
 from avisos.functions.scores import FINANCIAL, NOT_FINANCIAL, UNKNOWN
 from avisos.operators import features as feat
 from avisos.operators import model as mdl
@@ -73,6 +75,11 @@ def test_terms_of_a_text_stay_in_its_row(spark, examples):
     assert not shuffled_by(mdl.linear_probability(docs, fitted, weights, ("doc",)), "doc")
 
 
+def test_only_terms_of_the_wanted_blocks_are_looked_up():
+    part = pa.table({"part": pa.array([4, 4], pa.int32()), "norm": ["ab cd", None], "category": ["x", "y"]})
+    assert {tuple(r.values()) for r in terms.distinct_terms(("word",))(part).to_pylist()} == {(4, "word", "ab"), (4, "word", "cd"), (4, "word", "ab cd")}
+
+
 def test_holdout_examples_are_scored_without_a_join_to_their_scores(spark, examples, trained):
     fitted, coefficients, *_ = load_registered(trained.registry_entry)
     scored = mdl.score_examples(examples.union(examples), fitted, coefficients, _keep)
