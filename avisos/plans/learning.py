@@ -76,7 +76,7 @@ def _fitted(spark: SparkSession, root: str):
 
 
 def doc_freq(spark: SparkSession, root: str) -> DataFrame:
-    fitted, _, _ = _fitted(spark, root)
+    fitted = mdl.fit_vocabulary(ex.train_exclude_test(_stored(spark, root)), _keep)
     return fitted.vocab.select("block", "term", "df", "idf")
 
 

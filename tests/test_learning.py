@@ -75,6 +75,18 @@ def test_terms_of_a_text_stay_in_its_row(spark, examples):
     assert not shuffled_by(mdl.linear_probability(docs, fitted, weights, ("doc",)), "doc")
 
 
+def test_terms_are_counted_in_the_tasks(spark, monkeypatch):
+    """A task counts repeated texts each time, and adds up what it knows before it knows too many terms."""
+    norms = ["ab ab cd", "ab cd", "ab cd", "", "x", None]
+    docs = spark.createDataFrame(enumerate(norms), "doc long, norm string")
+    expected = {(r.block, r.term): (r.df, r.idf) for r in feat.doc_freq(feat.block_terms(docs), 6).collect()}
+    assert {(r.block, r.term): (r.df, r.idf) for r in feat.text_freq(docs, 6).collect()} == expected and expected["word", "ab"][0] == 3
+    monkeypatch.setattr(terms, "TERMS_AT_ONCE", 2)
+    batches = [pa.record_batch({"norm": pa.array(norms[k:k + 2], pa.string())}) for k in (0, 2, 4)]
+    parts = [row for batch in terms.document_frequencies(iter(batches)) for row in batch.to_pylist()]
+    assert sum(r["df"] for r in parts if r["term"] == "ab") == 3 and len([r for r in parts if r["term"] == "ab"]) == 2
+
+
 def test_only_terms_of_the_wanted_blocks_are_looked_up():
     part = pa.table({"part": pa.array([4, 4], pa.int32()), "norm": ["ab cd", None], "category": ["x", "y"]})
     assert {tuple(r.values()) for r in terms.distinct_terms(("word",))(part).to_pylist()} == {(4, "word", "ab"), (4, "word", "cd"), (4, "word", "ab cd")}
